@@ -7,6 +7,12 @@ from ``monotonically_increasing_id`` (partition id in the high bits, position in
 the low 33 bits); a tiny per-partition count table (one row per partition, so
 its size is bounded by the partition count, not the data) gives each
 partition's starting offset, and is broadcast back.
+
+The numbered rows are checkpointed (to the shared checkpoint folder) before
+the counts are taken: range bounds are sampled from the input, and an input
+that comes out of a shuffle has no fixed row order, so two evaluations could
+cut the ranges differently.  The checkpoint fixes one cut for both uses and
+also survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import default_parallelism
+from reelrank.session import checkpoint_root, default_parallelism
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -36,6 +42,7 @@ def with_position(
     ties the positions of tied rows are still a gap-free permutation.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or default_parallelism(spark)
     sort_cols = _as_sort_columns(order)
     ranged = (
@@ -44,6 +51,7 @@ def with_position(
         .withColumn("_rr_mid", F.monotonically_increasing_id())
         .withColumn("_rr_part", F.shiftright(F.col("_rr_mid"), 33))
         .withColumn("_rr_local", F.col("_rr_mid").bitwiseAND(F.lit(_LOW_BITS)))
+        .checkpoint()
     )
     sizes = ranged.groupBy("_rr_part").agg(F.count(F.lit(1)).alias("_rr_n"))
     offsets = sizes.withColumn(

@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank.operators.ratings import current_ratings
 from reelrank.sources.tables import read_film_ratings, read_films, read_members
 
-SQL_DIR = Path(__file__).parent
+SQL_DIRS = [Path(__file__).parent, Path(__file__).parent.parent / "streaming"]
 
 
 def load_sql(name: str) -> str:
     """DuckDB SQL kept beside a job to state what it returns (used by tests)."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    for folder in SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(name)
 
 
 def current_ratings_of(spark: SparkSession, data_dir: str) -> DataFrame:
