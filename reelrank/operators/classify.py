@@ -8,9 +8,10 @@ and at step t (1-based, step size 1)
 
 where g is the mean per-example gradient.  Each step is one distributed
 aggregate over the cached examples: the margin is computed in the JVM from the
-current weights (passed as a literal, so the plan never grows), the per-row
-gradient is exploded by position and summed with map-side partial aggregation,
-and only the weight vector (dimension-sized) reaches the driver.  Training
+current weights (passed as a literal, so the plan never grows), one global
+aggregate averages the per-row gradient position by position with map-side
+partial aggregation, and only the weight vector (dimension-sized) reaches the
+driver.  Training
 stops early when the change in w has norm below ``tol * max(norm(w), 1)``.
 
 Naive Bayes is a closed-form aggregate; the decision tree is Spark ML's.
@@ -46,14 +47,16 @@ def _hinge_multiplier(w: list[float]) -> Column:
 
 
 def _mean_gradient(examples: DataFrame, multiplier: Column, dim: int) -> list[float]:
-    cells = examples.select(
-        multiplier.alias("_c"), F.posexplode("features").alias("idx", "x")
-    ).select("idx", (F.col("_c") * F.col("x")).alias("g"))
-    rows = cells.groupBy("idx").agg(F.avg("g").alias("g")).collect()
-    grad = [0.0] * dim
-    for r in rows:
-        grad[r["idx"]] = float(r["g"])
-    return grad
+    """Mean of multiplier * x over the examples: one global aggregate, one avg per position.
+
+    Each task reduces its rows to one partial row of ``dim`` sums before
+    anything is shuffled, so a step costs one scan of the cached examples.
+    """
+    scaled = examples.select(multiplier.alias("_c"), "features")
+    row = scaled.agg(
+        *[F.avg(F.col("_c") * F.element_at("features", j + 1)).alias(f"g{j}") for j in range(dim)]
+    ).collect()[0]
+    return [float(row[f"g{j}"]) if row[f"g{j}"] is not None else 0.0 for j in range(dim)]
 
 
 def _norm(v: list[float]) -> float:
