@@ -220,3 +220,16 @@ def page_classifier_cv(spark: SparkSession, data_dir: str, n_folds: int = N_FOLD
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def classifier_comparison_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier comparison plus the depth-5 entropy tree's row.
+
+    The tree's 0/1 training predictions are scored like the other models'.
+    """
+    ex = examples_of(spark, data_dir).cache()
+    _, tree = classify.decision_tree(ex)
+    tree_row = metrics.binary_areas(tree, "prediction", "label").select(
+        F.lit("decision_tree").alias("model"), "area_under_pr", "area_under_roc"
+    )
+    return classifier_comparison(spark, data_dir).unionByName(tree_row)

@@ -65,3 +65,10 @@ def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.attach_titles(deliveries, read_films(spark, data_dir)).select(
         "user_id", "item_id", "rating", "ts", "title"
     )
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the members, films and rating-delivery tables."""
+    return profile.table_counts(
+        read_members(spark, data_dir), read_films(spark, data_dir), read_film_ratings(spark, data_dir)
+    )

@@ -44,3 +44,14 @@ def test_decision_tree_invariants(spark):
     correct = sum(r.prediction == r.label for r in rows)
     positives = sum(r.label == 1.0 for r in rows)
     assert correct >= max(positives, n_examples - positives)
+
+
+def test_comparison_with_tree(spark):
+    folder = data_dir("sf0.01")
+    rows = {r.model: r for r in pages.classifier_comparison_with_tree(spark, folder).collect()}
+    base = {r.model: r for r in pages.classifier_comparison(spark, folder).collect()}
+    assert set(rows) == set(base) | {"decision_tree"}
+    for name, r in base.items():
+        assert rows[name] == r
+    tree = rows["decision_tree"]
+    assert 0.0 <= tree.area_under_pr <= 1.0 and 0.0 <= tree.area_under_roc <= 1.0

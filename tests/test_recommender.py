@@ -71,3 +71,27 @@ def test_holdout_rmse_counts(spark):
     assert row.n_test == len(test)
     assert row.n_scored == len(scored)
     assert math.isfinite(row.rmse) and row.rmse >= 0
+
+
+def test_kfold_als_rmse_counts(spark):
+    folder = data_dir("sf0.001")
+    rows = {r.fold: r for r in recommender.kfold_als_rmse(spark, folder).collect()}
+    current = current_ratings_of(spark, folder).toPandas().sort_values(["ts", "user_id", "item_id"])
+    n = len(current)
+    current["fold"] = [(i * 5 // n) + 1 for i in range(n)]
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert sum(r.n_test for r in rows.values()) == n
+    for f, r in rows.items():
+        test = current[current.fold == f]
+        train = current[current.fold != f]
+        scored = test[test.user_id.isin(set(train.user_id)) & test.item_id.isin(set(train.item_id))]
+        assert r.n_test == len(test) and r.n_scored == len(scored)
+        assert r.rmse is None or (math.isfinite(r.rmse) and r.rmse >= 0)
+
+
+def test_holdout_map_at_10_bounds(spark):
+    folder = data_dir("sf0.001")
+    row = recommender.holdout_map_at_10(spark, folder).collect()[0]
+    held = recommender.per_user_holdout(spark, folder).where("holdout = 'ua' AND split = 'test'").toPandas()
+    assert row.n_users == held.user_id.nunique()
+    assert 0.0 <= row.map_at_10 <= 1.0
