@@ -24,9 +24,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelrank.operators.ratings import latest_per_pair, rating_in_range, valid_ratings
+from reelrank.operators.ratings import (
+    rating_in_range,
+    rejection_reason,
+    valid_ratings,
+    with_reference_flags,
+)
 from reelrank.session import fresh_path
-from reelrank.sources import loaders, versioned
+from reelrank.sources import ratings_log
 from reelrank.sources.tables import FILM_RATINGS, read_films, read_members
 
 LATE_AFTER = "48 hours"
@@ -60,15 +65,23 @@ def _run(query: StreamingQuery) -> None:
 def start_upsert(
     stream: DataFrame, members: DataFrame, films: DataFrame, table: str, checkpoint: str, trigger: dict
 ) -> StreamingQuery:
-    """Merge each micro-batch into the versioned current-ratings table.
+    """Merge each micro-batch into the current-ratings table (see ``sources.ratings_log``).
 
-    Version ``batch_id + 1`` is written from the versions below it, so a
-    replay after a crash rewrites the same version; the merge keeps the latest
-    (ts, received_at) per pair, so a late, older delivery never wins.
+    Invalid deliveries go to ``<table>/_quarantine/batch=<id>`` with a reason;
+    valid ones, reduced to the latest per pair, to ``<table>/log/batch=<id>``.
+    Each batch writes only its own rows, so a batch costs what the batch
+    holds, not what the table holds; both writes replace an earlier attempt of
+    the same batch.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        loaders.merge_ratings(batch, members, films, table, version=batch_id + 1)
+        batch = batch.persist()
+        flagged = with_reference_flags(batch, members, films).withColumn("reason", rejection_reason())
+        flagged.where(F.col("reason").isNotNull()).select(*ratings_log.COLUMNS, "reason").write.mode(
+            "overwrite"
+        ).parquet(f"{table}/_quarantine/batch={batch_id}")
+        ratings_log.write_batch(flagged.where(F.col("reason").isNull()), table, batch_id)
+        batch.unpersist()
 
     return (
         stream.writeStream.foreachBatch(merge)
@@ -92,10 +105,7 @@ def rating_stream_upsert(spark: SparkSession, data_dir: str, work: str | None =
             {"availableNow": True},
         )
     )
-    current = versioned.read_latest(spark, table)
-    if current is None:
-        return spark.createDataFrame([], "user_id bigint, item_id bigint, rating double, ts bigint, received_at timestamp")
-    return current.select("user_id", "item_id", "rating", "ts", "received_at")
+    return ratings_log.read_current(spark, table).select(*ratings_log.COLUMNS)
 
 
 # -- de-duplication ---------------------------------------------------------

@@ -7,7 +7,7 @@ import pytest
 
 from reelrank.plans import ingest, sketches
 from reelrank.plans.common import current_ratings_of, load_sql
-from reelrank.sources import loaders
+from reelrank.sources import loaders, ratings_log
 from reelrank.sources.tables import read_film_ratings, read_films, read_members
 from reelrank.streaming import ratings as streams
 from tests.compare import assert_same, data_dir, duck, rows_of_spark
@@ -56,10 +56,10 @@ def test_upsert_survives_restart(spark):
             members, films, f"{work}/table", f"{work}/ck", {"availableNow": True},
         )
         q.awaitTermination()
-    from reelrank.sources import versioned
-    got = versioned.read_latest(spark, f"{work}/table").select("user_id", "item_id", "rating", "ts", "received_at")
-    want = current_ratings_of(spark, folder)
-    assert rows_of_spark(got) == rows_of_spark(want)
+    want = rows_of_spark(current_ratings_of(spark, folder))
+    assert rows_of_spark(ratings_log.read_current(spark, f"{work}/table")) == want
+    ratings_log.compact(spark, f"{work}/table")
+    assert rows_of_spark(ratings_log.read_current(spark, f"{work}/table")) == want
 
 
 def test_film_stats_survive_restart(spark):
