@@ -1,7 +1,6 @@
 """Page parsing, features and classifiers against their DuckDB statements."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.plans import pages
 from reelrank.plans.common import load_sql
