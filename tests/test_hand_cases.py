@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.operators import classify, features, metrics, profile, recommend, splits, terms
 from reelrank.operators.recommend import Factors
