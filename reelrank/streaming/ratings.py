@@ -190,11 +190,15 @@ def rating_stream_daily_counts(spark: SparkSession, data_dir: str, work: str | N
 
 # -- per-film statistics over current ratings --------------------------------
 
-PAIR_STATE = T.StructType(
+STATE_BUCKETS = 1024
+
+BUCKET_STATE = T.StructType(
     [
-        T.StructField("ts", T.LongType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("rating", T.DoubleType()),
+        T.StructField("user_id", T.ArrayType(T.LongType())),
+        T.StructField("item_id", T.ArrayType(T.LongType())),
+        T.StructField("ts", T.ArrayType(T.LongType())),
+        T.StructField("received_us", T.ArrayType(T.LongType())),
+        T.StructField("rating", T.ArrayType(T.DoubleType())),
     ]
 )
 DELTA_SCHEMA = T.StructType(
@@ -204,41 +208,75 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("d_sum", T.DoubleType()),
     ]
 )
+_PAIR = ["user_id", "item_id"]
+_FIELDS = ["user_id", "item_id", "ts", "received_us", "rating"]
+
+
+def _latest(frame: pd.DataFrame) -> pd.DataFrame:
+    ordered = frame.sort_values(["ts", "received_us"], kind="stable")
+    return ordered.drop_duplicates(_PAIR, keep="last")
+
 
+def _bucket_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge one bucket's new deliveries into its pairs' current ratings.
 
-def _pair_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one (member, film) pair's current rating; emit count/sum changes for its film."""
-    item_id = int(key[1])
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["ts", "received_at"], kind="stable")
-    newest = frame.iloc[-1]
-    new = (int(newest["ts"]), pd.Timestamp(newest["received_at"]), float(newest["rating"]))
+    The state holds, for every (member, film) pair hashed to this bucket, its
+    current (ts, received_at, rating).  A delivery replaces it only when it is
+    newer; each replacement or new pair yields a change of the film's count
+    and rating sum, pre-summed per film before it leaves the group.
+    """
+    new = _latest(pd.concat(list(batches), ignore_index=True)[_FIELDS])
     if state.exists:
-        old_ts, old_recv, old_rating = state.get
-        old = (int(old_ts), pd.Timestamp(old_recv), float(old_rating))
-        if (new[0], new[1]) <= (old[0], old[1]):
-            return
-        state.update((new[0], new[1].to_pydatetime(), new[2]))
-        yield pd.DataFrame({"item_id": [item_id], "d_n": [0], "d_sum": [new[2] - old[2]]})
+        arrays = state.get
+        old = pd.DataFrame({name: list(arrays[i]) for i, name in enumerate(_FIELDS)})
     else:
-        state.update((new[0], new[1].to_pydatetime(), new[2]))
-        yield pd.DataFrame({"item_id": [item_id], "d_n": [1], "d_sum": [new[2]]})
+        old = pd.DataFrame({name: pd.Series(dtype="int64") for name in _FIELDS[:-1]} | {"rating": pd.Series(dtype="float64")})
+    both = new.merge(old, on=_PAIR, how="left", suffixes=("", "_old"))
+    seen = both["ts_old"].notna()
+    newer = ~seen | (both["ts"] > both["ts_old"]) | (
+        (both["ts"] == both["ts_old"]) & (both["received_us"] > both["received_us_old"])
+    )
+    changed = both[newer]
+    if len(changed) == 0:
+        return
+    d_n = (~changed["ts_old"].notna()).astype("int64")
+    d_sum = changed["rating"] - changed["rating_old"].fillna(0.0)
+    merged = pd.concat([old, changed[_FIELDS]], ignore_index=True).drop_duplicates(_PAIR, keep="last")
+    state.update(tuple(merged[name].tolist() for name in _FIELDS))
+    deltas = pd.DataFrame({"item_id": changed["item_id"].to_numpy(), "d_n": d_n.to_numpy(), "d_sum": d_sum.to_numpy()})
+    yield deltas.groupby("item_id", as_index=False).agg(d_n=("d_n", "sum"), d_sum=("d_sum", "sum"))
 
 
 def start_film_stats(
-    stream: DataFrame, members: DataFrame, films: DataFrame, out: str, checkpoint: str, trigger: dict
+    stream: DataFrame,
+    members: DataFrame,
+    films: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict,
+    buckets: int = STATE_BUCKETS,
 ) -> StreamingQuery:
     """Per-film count and rating sum over current ratings, as per-batch deltas.
 
-    State is kept per (member, film) pair, never per film, so a film rated by
-    a large share of members does not concentrate state in one group.  Each
-    batch pre-aggregates its deltas per film before writing them.
+    State is keyed by a hash bucket of the (member, film) pair, so a film
+    rated by a large share of members spreads over every bucket, and a batch
+    costs one vectorised pandas call per touched bucket rather than one per
+    pair.  ``buckets`` should grow with the number of pairs (a few thousand
+    pairs per bucket keeps each state value small).  Each batch's deltas are
+    pre-summed per film and written under ``<out>/deltas/batch=<id>``.
     """
-    valid = valid_ratings(stream, members, films)
-    deltas = valid.groupBy("user_id", "item_id").applyInPandasWithState(
-        _pair_deltas,
+    valid = valid_ratings(stream, members, films).select(
+        "user_id",
+        "item_id",
+        "ts",
+        F.unix_micros("received_at").alias("received_us"),
+        F.col("rating").cast("double").alias("rating"),
+        F.pmod(F.xxhash64("user_id", "item_id"), F.lit(buckets)).alias("bucket"),
+    )
+    deltas = valid.groupBy("bucket").applyInPandasWithState(
+        _bucket_deltas,
         outputStructType=DELTA_SCHEMA,
-        stateStructType=PAIR_STATE,
+        stateStructType=BUCKET_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
