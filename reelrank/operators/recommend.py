@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import cosine, dot, to_doubles
 from reelrank.operators.blocked import all_pair_scores, target_ranks, top_k_pairs
 from reelrank.operators.indexing import with_position
-from reelrank.session import checkpoint_root, default_parallelism
+from reelrank.session import checkpoint_root
 
 RANK = 50
 ITERATIONS = 10
 REG = 0.01
 SEED = 42
+MAX_BLOCKS = 512
 
 
 @dataclass
@@ -52,7 +53,9 @@ def als_factors(
 
     Spark's ALS scales the regularisation by each member's and film's rating
     count.  Ids are mapped to dense ints first and mapped back afterwards;
-    the factor tables are checkpointed so later jobs do not retrain.
+    the factor tables are checkpointed so later jobs do not retrain, and the
+    iterations checkpoint every five steps so a lost executor costs at most
+    five iterations of recomputation.
     """
     spark = ratings.sparkSession
     checkpoint_root(spark)
@@ -64,7 +67,10 @@ def als_factors(
         .join(items, "item_id")
         .select("u", F.col("_dense").alias("i"), F.col("rating").cast("float").alias("r"))
     )
-    blocks = max(2, min(default_parallelism(spark), 64))
+    # One block per core: fewer blocks leave cores idle, more add shuffle and
+    # per-block overhead.  Capped so a very large cluster does not split the
+    # factor matrices into slivers.
+    blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
