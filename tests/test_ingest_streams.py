@@ -118,3 +118,32 @@ def test_sketches_within_bounds(spark):
         n_r = len(vals)
         ok = [i + 1 for i, v in enumerate(vals) if v == r.median_rating]
         assert any(abs(rk - n_r / 2) <= 0.01 * n_r + 1 for rk in ok)
+
+
+def test_dedup_and_daily_counts_survive_restart(spark):
+    folder = data_dir("odd")
+    landing, chunks = _land_in_chunks(folder, 3)
+    work = tempfile.mkdtemp(prefix="run-")
+    for path, part in chunks:
+        pq.write_table(part, path)
+        source = streams.deliveries_stream(spark, f"{landing}/film_ratings_*.parquet")
+        q1 = (
+            streams.dedup_events(source)
+            .writeStream.format("parquet")
+            .option("path", f"{work}/events")
+            .option("checkpointLocation", f"{work}/ck_events")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q1.awaitTermination()
+        q2 = streams.start_daily_counts(
+            streams.deliveries_stream(spark, f"{landing}/film_ratings_*.parquet"),
+            f"{work}/daily",
+            f"{work}/ck_daily",
+            {"availableNow": True},
+        )
+        q2.awaitTermination()
+    events = spark.read.schema(read_film_ratings(spark, folder).schema).parquet(f"{work}/events")
+    con = duck(folder)
+    assert_same(events, con, load_sql("rating_stream_dedup"))
+    assert_same(streams.read_daily_counts(spark, f"{work}/daily"), con, load_sql("rating_stream_daily_counts"))
