@@ -204,3 +204,29 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     ).withColumn(
         "accuracy", F.try_divide(F.col("n_correct").cast("double"), F.col("n_examples").cast("double"))
     )
+
+
+def fit_linear(examples: DataFrame, loss: str = "logistic", solver: str = "gd", steps: int = STEPS) -> list[float]:
+    """Weights of a linear model without intercept; ``loss`` is 'logistic' or 'hinge'.
+
+    ``solver='gd'`` runs the full-batch recurrence above.  ``solver='ml'`` fits
+    Spark ML's ``LogisticRegression`` (no regularisation) or ``LinearSVC``
+    (L2 0.01) with the same step budget; those optimisers (L-BFGS and OWL-QN)
+    converge further per step, so their weights differ from the recurrence.
+    """
+    if solver == "gd":
+        return gradient_descent(examples, loss, steps=steps)
+    if solver != "ml":
+        raise ValueError(f"unknown solver {solver!r}")
+    from pyspark.ml.classification import LinearSVC, LogisticRegression
+
+    data = examples.select(array_to_vector("features").alias("_vec"), F.col("label").cast("double").alias("label"))
+    if loss == "logistic":
+        est = LogisticRegression(
+            featuresCol="_vec", labelCol="label", maxIter=steps, regParam=0.0, fitIntercept=False, standardization=False
+        )
+    else:
+        est = LinearSVC(
+            featuresCol="_vec", labelCol="label", maxIter=steps, regParam=SVM_REG, fitIntercept=False, standardization=False
+        )
+    return [float(x) for x in est.fit(data).coefficients.toArray()]

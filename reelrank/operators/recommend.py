@@ -180,6 +180,11 @@ def factor_lookup(item_factors: DataFrame, item_id: int) -> DataFrame:
     ).select("item_id", F.col("dim").cast("int"), F.col("value").cast("double"))
 
 
+def factor_lookup_many(item_factors: DataFrame, item_ids: DataFrame) -> DataFrame:
+    """Factor vectors of many films at once: a semi-join on the requested ids."""
+    return item_factors.join(item_ids.select("item_id").distinct(), "item_id", "left_semi")
+
+
 def item_cosine(item_factors: DataFrame, query_item: int) -> DataFrame:
     """Cosine of every film's factors to one query film's (null for zero vectors).
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank.operators.features import page_examples
 from reelrank.operators.indexing import with_position
 from reelrank.sources.tables import MEMBERS
 
@@ -139,3 +140,12 @@ def write_page_file(df: DataFrame, path: str) -> None:
         .option("lineSep", "\n")
         .text(path)
     )
+
+
+def read_labeled_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled page file parsed into line_id, url, category, features, label.
+
+    Lines that do not parse (the header among them) are left out here; see
+    ``reelrank.operators.features.page_quarantine`` for them.
+    """
+    return page_examples(read_page_file(spark, path))

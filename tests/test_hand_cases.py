@@ -167,3 +167,21 @@ def test_top_k_ties_and_exclusions(spark):
     assert [r.item_id for r in unseen] == [10, 11, 13]
     zero = recommend.top_k_for_users(f, 2).where("user_id = 2").orderBy("rank").collect()
     assert [r.item_id for r in zero] == [10, 11]
+
+
+def test_ml_solver_fits_and_separates(spark):
+    df = spark.createDataFrame(
+        [([1.0, 0.2], 1.0), ([0.9, -0.1], 1.0), ([-1.0, 0.1], 0.0), ([-0.8, -0.3], 0.0)],
+        "features array<double>, label double",
+    )
+    for loss in ("logistic", "hinge"):
+        w = classify.fit_linear(df, loss, solver="ml")
+        acc = classify.accuracy(classify.linear_predictions(df, w)).collect()[0].accuracy
+        assert len(w) == 2 and acc == 1.0
+    assert classify.fit_linear(df, "logistic") == classify.gradient_descent(df, "logistic")
+
+
+def test_factor_lookup_many(spark):
+    items = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (3, [3.0])], "item_id long, features array<double>")
+    ids = spark.createDataFrame([(1,), (3,), (3,), (9,)], "item_id long")
+    assert sorted(r.item_id for r in recommend.factor_lookup_many(items, ids).collect()) == [1, 3]

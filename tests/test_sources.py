@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from reelrank.operators.features import page_examples
 from reelrank.sources import delimited
 from reelrank.sources.tables import read_film_ratings, read_films, read_members, read_page_lines
 from tests.compare import data_dir, rows_of_spark
@@ -50,3 +51,10 @@ def test_page_file_round_trip_keeps_line_order(spark):
     delimited.write_page_file(lines, path)
     back = delimited.read_page_file(spark, path)
     assert rows_of_spark(back) == rows_of_spark(lines)
+
+
+def test_labeled_page_file_parses_like_the_table(spark):
+    lines = read_page_lines(spark, data_dir("odd"))
+    path = tempfile.mkdtemp(prefix="run-") + "/pages"
+    delimited.write_page_file(lines, path)
+    assert rows_of_spark(delimited.read_labeled_pages(spark, path)) == rows_of_spark(page_examples(lines))
