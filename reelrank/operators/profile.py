@@ -1,9 +1,9 @@
 """Profiles of the member, film and rating tables, and simple per-member views.
 
-Every statistic is one aggregate over its table (a shared scan), with
-Spark's partial aggregation before the shuffle.  Exact distinct counts use
-``count_distinct``; where a profile needs several one-row aggregates they are
-combined with a one-row by one-row cross join, which never multiplies data.
+Statistics are aggregates with Spark's partial aggregation before the
+shuffle.  Exact distinct counts of different columns are separate distinct
+aggregations (a columnar scan reads only that column), and one-row results
+are combined with a one-row by one-row cross join, which never multiplies data.
 """
 
 from __future__ import annotations
@@ -17,19 +17,30 @@ from reelrank.operators.indexing import with_position
 AS_OF_YEAR = 1998
 
 
+def _distinct_values(df: DataFrame, column: str, count_name: str, list_name: str | None) -> DataFrame:
+    """One row: the number of distinct non-null values (and optionally the sorted values)."""
+    distinct = df.select(column).where(F.col(column).isNotNull()).distinct()
+    aggs = [F.count(F.lit(1)).alias(count_name)]
+    if list_name:
+        aggs.append(F.sort_array(F.collect_list(column)).alias(list_name))
+    return distinct.agg(*aggs)
+
+
 def member_profile(members: DataFrame) -> DataFrame:
     """Member count, distinct genders and occupations, occupation and zip counts.
 
     Values are compared exactly as stored, so case and white space variants
-    are separate values and the empty zip is a value.
+    are separate values and the empty zip is a value.  Each column gets its
+    own distinct aggregation (reading only that column) instead of one
+    aggregate with several distinct counts, which Spark would plan by
+    copying every row once per distinct column.
     """
-    return members.agg(
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("gender").alias("n_genders"),
-        F.sort_array(F.collect_set("gender")).alias("genders"),
-        F.count_distinct("occupation").alias("n_occupations"),
-        F.sort_array(F.collect_set("occupation")).alias("occupations"),
-        F.count_distinct("zip").alias("n_zips"),
+    return (
+        _distinct_values(members, "user_id", "n_users", None)
+        .crossJoin(_distinct_values(members, "gender", "n_genders", "genders"))
+        .crossJoin(_distinct_values(members, "occupation", "n_occupations", "occupations"))
+        .crossJoin(_distinct_values(members, "zip", "n_zips", None))
+        .select("n_users", "n_genders", "genders", "n_occupations", "occupations", "n_zips")
     )
 
 
