@@ -142,6 +142,7 @@ def top_k_for_users(
         right_vec="features",
         kernel="dot",
         exclude_col=exclude_col,
+        sizes=(factors.users.count() if users is None else None, factors.items.count()),
     )
     return top.select(
         F.col("left_id").alias("user_id"), "rank", F.col("right_id").alias("item_id"), "score"
@@ -282,6 +283,7 @@ def truth_ranks(current: DataFrame, factors: Factors) -> DataFrame:
         right_vec="features",
         targets="_targets",
         target_scores="_target_scores",
+        sizes=(factors.users.count(), factors.items.count()),
     )
     return ranks.select(F.col("left_id").alias("user_id"), F.col("target_id").alias("item_id"), "rank")
 
