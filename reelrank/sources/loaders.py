@@ -5,9 +5,9 @@ Each loader takes DataFrames read with declared schemas and writes
 * the typed table (overwritten on rerun, so reruns never append), and
 * a quarantine table of rows that cannot be typed or validated, with a reason.
 
-The rating loader merges new deliveries into a current-ratings table that is
-kept as versions (see ``reelrank.sources.versioned``): the merge takes, per
-(member, film), the valid delivery with the greatest ``ts`` and then
+The rating loader merges new deliveries into a log-structured current-ratings
+table (see ``reelrank.sources.ratings_log``): the current rating of a
+(member, film) is the valid delivery with the greatest ``ts`` and then
 ``received_at``.  That choice is a max, so merging increments in any grouping
 gives the same table as one pass over everything, a late delivery of an older
 rating never overwrites a newer one, and re-applying a batch changes nothing.
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.catalog import release_year
-from reelrank.operators.ratings import latest_per_pair, quarantine, valid_ratings
-from reelrank.sources import versioned
+from reelrank.operators.ratings import quarantine, valid_ratings
+from reelrank.sources import ratings_log
 
 MISSING_AGE = "missing age"
 
@@ -48,34 +48,25 @@ def load_films(films: DataFrame, out: str) -> DataFrame:
     return films.sparkSession.read.parquet(f"{out}/films")
 
 
-def merge_ratings(
-    deliveries: DataFrame, members: DataFrame, films: DataFrame, table: str, version: int | None = None
-) -> DataFrame:
+def merge_ratings(deliveries: DataFrame, members: DataFrame, films: DataFrame, table: str) -> DataFrame:
     """Merge a batch of rating deliveries into the current-ratings table at ``table``.
 
-    Invalid deliveries go to ``<table>_quarantine`` with a reason.  The merge
-    reads the latest complete version below ``version`` (default: the next
-    free number) and writes ``version``; a stream passes its batch id, so a
-    replayed batch rewrites the same version with the same rows.
-    Returns the new current-ratings table.
+    The batch's valid deliveries, reduced to the latest per pair, become the
+    next log batch of the table (see ``reelrank.sources.ratings_log``), so a
+    merge costs what the batch holds; invalid deliveries go to
+    ``<table>/_quarantine/batch=<id>`` with a reason.  A run that stops before
+    its batch is committed is redone under the same id.  Returns the current
+    ratings with ``rated_at``.
     """
     spark = deliveries.sparkSession
-    versions = versioned.complete_versions(spark, table)
-    n = version if version is not None else ((versions[-1] + 1) if versions else 1)
-    below = [v for v in versions if v < n]
-    # Quarantine rows carry the number of the version they belong to, so a run
-    # that stops before its version is committed rewrites them instead of
-    # adding a second copy.
-    quarantine(deliveries, members, films).write.mode("overwrite").parquet(
-        versioned.version_path(f"{table}_quarantine", n)
-    )
-    batch = latest_per_pair(valid_ratings(deliveries, members, films))
-    existing = spark.read.parquet(versioned.version_path(table, below[-1])) if below else None
-    if existing is not None:
-        batch = latest_per_pair(
-            existing.select("user_id", "item_id", "rating", "ts", "received_at").unionByName(batch)
-        )
-    current = batch.withColumn("rated_at", F.timestamp_seconds("ts")).select(
-        "user_id", "item_id", "rating", "ts", "rated_at", "received_at"
+    batch_id = ratings_log.next_batch_id(spark, table)
+    quarantine(deliveries, members, films).write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch_id}")
+    ratings_log.write_batch(valid_ratings(deliveries, members, films), table, batch_id)
+    return current_table(spark, table)
+
+
+def current_table(spark, table: str) -> DataFrame:
+    """The current ratings of ``table`` with ``rated_at`` (``ts`` as a UTC timestamp)."""
+    return ratings_log.read_current(spark, table).select(
+        "user_id", "item_id", "rating", "ts", F.timestamp_seconds("ts").alias("rated_at"), "received_at"
     )
-    return spark.read.parquet(versioned.write_version(current, table, n))

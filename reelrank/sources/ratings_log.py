@@ -1,12 +1,16 @@
 """The current-ratings table as a base snapshot plus a log of per-batch changes.
 
-A stream cannot afford to rewrite the whole table for every micro-batch.
-Instead each batch writes only its own rows, already reduced to the latest
-delivery per (member, film), to ``<table>/log/batch=<id>``; the write
-overwrites that one folder, so a batch replayed after a failure replaces its
-own rows.  Reading takes the latest (ts, received_at) per pair over the newest
-base snapshot and every log batch after it; because that choice is a max, the
-order in which batches arrived or were replayed does not matter.
+Neither a stream nor a daily load can afford to rewrite the whole table for
+every batch.  Instead each batch writes only its own rows, already reduced to
+the latest delivery per (member, film), to ``<table>/log/batch=<id>``; the
+write overwrites that one folder, so a batch replayed after a failure replaces
+its own rows.  Readers take only batch folders whose ``_SUCCESS`` marker shows
+a committed write, and keep the latest (ts, received_at) per pair over the
+newest base snapshot and every committed batch after it; because that choice
+is a max, the order in which batches arrived or were replayed does not matter.
+
+A table is fed either by one stream (batch ids are the stream's) or by batch
+loads (each takes the next free id), not by both.
 
 ``compact`` folds the log into a new base snapshot ``<table>/base/v=<last
 batch id>`` (committed with Spark's ``_SUCCESS`` marker); later reads skip the
@@ -30,11 +34,35 @@ def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     latest_per_pair(rows.select(*COLUMNS)).write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
 
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
-    fs, root, jvm = versioned._fs(spark, f"{table}/log")
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of log batches whose write was committed."""
+    fs, root, jvm = versioned.filesystem(spark, f"{table}/log")
     if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                try:
+                    found.append(int(name[len("batch="):]))
+                except ValueError:
+                    continue
+    return sorted(found)
+
+
+def next_batch_id(spark: SparkSession, table: str) -> int:
+    """The id a batch load writes next (an uncommitted attempt's id is reused)."""
+    done = committed_batches(spark, table)
+    return (done[-1] + 1) if done else 0
+
+
+def _log(spark: SparkSession, table: str, after: int = -1) -> DataFrame | None:
+    ids = [b for b in committed_batches(spark, table) if b > after]
+    if not ids:
         return None
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{table}/log")
+    paths = [f"{table}/log/batch={b}" for b in ids]
+    return spark.read.schema(LOG_SCHEMA).option("basePath", f"{table}/log").parquet(*paths)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:
@@ -45,9 +73,9 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     if bases:
         through = bases[-1]
         parts.append(spark.read.parquet(versioned.version_path(f"{table}/base", through)).select(*COLUMNS))
-    log = _log(spark, table)
+    log = _log(spark, table, after=through)
     if log is not None:
-        parts.append(log.where(F.col("batch") > through).select(*COLUMNS))
+        parts.append(log.select(*COLUMNS))
     if not parts:
         return spark.createDataFrame([], ", ".join(LOG_SCHEMA.split(", ")[:-1]))
     rows = parts[0]
@@ -58,12 +86,10 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 def compact(spark: SparkSession, table: str) -> int | None:
     """Fold every logged batch into a new base snapshot; returns its batch id."""
-    log = _log(spark, table)
-    if log is None:
-        return None
-    last = log.agg(F.max("batch")).collect()[0][0]
-    if last is None:
+    done = committed_batches(spark, table)
+    if not done:
         return None
+    last = done[-1]
     snapshot = read_current(spark, table)
     versioned.write_version(snapshot, f"{table}/base", int(last))
     return int(last)

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table)
+    fs, root, jvm = filesystem(spark, table)
     if not fs.exists(root):
         return []
     found = []

@@ -1,5 +1,6 @@
 """Loaders and streams against their DuckDB statements, plus restart and increment laws."""
 
+import os
 import tempfile
 
 import pyarrow.parquet as pq
@@ -147,3 +148,19 @@ def test_dedup_and_daily_counts_survive_restart(spark):
     con = duck(folder)
     assert_same(events, con, load_sql("rating_stream_dedup"))
     assert_same(streams.read_daily_counts(spark, f"{work}/daily"), con, load_sql("rating_stream_daily_counts"))
+
+
+def test_uncommitted_log_batch_is_ignored(spark):
+    folder = data_dir("odd")
+    deliveries = read_film_ratings(spark, folder)
+    members, films = read_members(spark, folder), read_films(spark, folder)
+    table = tempfile.mkdtemp(prefix="run-") + "/current"
+    want = rows_of_spark(loaders.merge_ratings(deliveries, members, films, table))
+    # A made-up rating written like a batch that stopped before its commit marker.
+    stray = spark.createDataFrame(
+        [(1, 1, 5.0, 4102444800, None)], "user_id long, item_id long, rating double, ts long, received_at timestamp"
+    )
+    stray.write.parquet(f"{table}/log/batch=7")
+    os.remove(f"{table}/log/batch=7/_SUCCESS")
+    assert rows_of_spark(loaders.current_table(spark, table)) == want
+    assert ratings_log.next_batch_id(spark, table) == 1
