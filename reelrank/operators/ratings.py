@@ -30,7 +30,7 @@ def rating_in_range(rating: Column | None = None) -> Column:
     return r.isNotNull() & (r >= MIN_RATING) & (r <= MAX_RATING)
 
 
-def with_reference_flags(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
+def with_membership_flags(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``film_known`` by left joins on the distinct keys.
 
     The key tables are reduced to distinct ids first; Spark broadcasts them when
@@ -83,7 +83,7 @@ def current_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) ->
     """The current-ratings view: user_id, item_id, rating, ts, received_at."""
     in_range = ratings.where(rating_in_range())
     latest = latest_per_pair(in_range)
-    # Membership depends only on the pair's ids, so the reference checks run on
+    # Membership depends only on the pair's ids, so the membership checks run on
     # the already de-duplicated pairs (fewer rows to join).
     latest = latest.join(members.select("user_id"), "user_id", "left_semi")
     latest = latest.join(films.select("item_id"), "item_id", "left_semi")
@@ -97,7 +97,7 @@ def rating_triples(current: DataFrame) -> DataFrame:
 
 def quarantine(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
     """Invalid deliveries with one ``reason`` each."""
-    flagged = with_reference_flags(ratings, members, films)
+    flagged = with_membership_flags(ratings, members, films)
     return (
         flagged.withColumn("reason", rejection_reason())
         .where(F.col("reason").isNotNull())
@@ -116,7 +116,7 @@ def delivery_reasons(ratings: DataFrame, members: DataFrame, films: DataFrame) -
     """
     cols = ["user_id", "item_id", "rating", "ts", "received_at"]
     distinct_rows = ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    flagged = with_reference_flags(distinct_rows, members, films).withColumn(
+    flagged = with_membership_flags(distinct_rows, members, films).withColumn(
         "reason", rejection_reason()
     )
     valid = flagged.where(F.col("reason").isNull())

@@ -28,7 +28,7 @@ from reelrank.operators.ratings import (
     rating_in_range,
     rejection_reason,
     valid_ratings,
-    with_reference_flags,
+    with_membership_flags,
 )
 from reelrank.session import fresh_path
 from reelrank.sources import ratings_log
@@ -76,7 +76,7 @@ def start_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        flagged = with_reference_flags(batch, members, films).withColumn("reason", rejection_reason())
+        flagged = with_membership_flags(batch, members, films).withColumn("reason", rejection_reason())
         flagged.where(F.col("reason").isNotNull()).select(*ratings_log.COLUMNS, "reason").write.mode(
             "overwrite"
         ).parquet(f"{table}/_quarantine/batch={batch_id}")
