@@ -119,24 +119,19 @@ def delivery_reasons(ratings: DataFrame, members: DataFrame, films: DataFrame) -
     flagged = with_membership_flags(distinct_rows, members, films).withColumn(
         "reason", rejection_reason()
     )
-    valid = flagged.where(F.col("reason").isNull())
-    newest = valid.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "received_at")).alias("_newest")
+    # Distinct rows of one pair differ in ts (rows equal in member, film and ts
+    # are copies), so each pair with n valid rows has one current row and
+    # n - 1 superseded ones: a per-pair count, no join back.
+    per_pair = flagged.where(F.col("reason").isNull()).groupBy("user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    valid_reasoned = valid.join(newest, ["user_id", "item_id"]).withColumn(
-        "reason",
-        F.when(
-            (F.col("ts") == F.col("_newest.ts"))
-            & (F.col("received_at") == F.col("_newest.received_at")),
-            F.lit("current"),
-        ).otherwise(F.lit("superseded")),
-    )
-    first_copies = flagged.where(F.col("reason").isNotNull()).select("reason").withColumn(
-        "n", F.lit(1)
-    ).unionByName(valid_reasoned.select("reason").withColumn("n", F.lit(1)))
-    repeats = distinct_rows.select(
-        F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n")
+    first_copies = (
+        flagged.where(F.col("reason").isNotNull())
+        .select("reason", F.lit(1).cast("long").alias("n"))
+        .unionByName(per_pair.select(F.lit("current").alias("reason"), F.lit(1).cast("long").alias("n")))
+        .unionByName(per_pair.select(F.lit("superseded").alias("reason"), (F.col("_n") - 1).alias("n")))
     )
+    repeats = distinct_rows.select(F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("n"))
     return (
         first_copies.unionByName(repeats)
         .groupBy("reason")
