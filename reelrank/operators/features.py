@@ -113,12 +113,15 @@ def column_stats(df: DataFrame, vector: str = "features") -> DataFrame:
     )
 
 
-def fit_scaler(df: DataFrame, vector: str = "features") -> DataFrame:
-    """One row: arrays ``mean`` and ``std`` (sample deviation, 0 when undefined)."""
-    stats = column_stats(df, vector).select(
-        "idx", "mean", F.coalesce(F.sqrt("variance"), F.lit(0.0)).alias("std")
-    )
-    packed = stats.agg(F.sort_array(F.collect_list(F.struct("idx", "mean", "std"))).alias("_s"))
+def fit_scaler(df: DataFrame, vector: str = "features", stats: DataFrame | None = None) -> DataFrame:
+    """One row: arrays ``mean`` and ``std`` (sample deviation, 0 when undefined).
+
+    ``stats`` may pass an already computed ``column_stats`` table so the
+    summary that is reported is also the one that scales.
+    """
+    stats = stats if stats is not None else column_stats(df, vector)
+    moments = stats.select("idx", "mean", F.coalesce(F.sqrt("variance"), F.lit(0.0)).alias("std"))
+    packed = moments.agg(F.sort_array(F.collect_list(F.struct("idx", "mean", "std"))).alias("_s"))
     return packed.select(
         F.transform("_s", lambda s: s["mean"]).alias("mean"),
         F.transform("_s", lambda s: s["std"]).alias("std"),

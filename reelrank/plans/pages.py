@@ -189,7 +189,8 @@ def scaled_logistic_report(spark: SparkSession, data_dir: str, out_path: str | N
     out = out_path or fresh_path(spark, "scaled_logistic")
     ex = examples_of(spark, data_dir).cache()
     features.column_stats(ex).write.mode("overwrite").parquet(f"{out}/column_summary")
-    scaled = features.standardize(ex).cache()
+    summary = spark.read.parquet(f"{out}/column_summary")
+    scaled = features.apply_scaler(ex, features.fit_scaler(ex, stats=summary)).cache()
     scored = classify.linear_predictions(scaled, classify.gradient_descent(scaled, "logistic"))
     acc = classify.accuracy(scored).select("accuracy")
     return acc.crossJoin(metrics.binary_areas(scored, "prediction", "label"))

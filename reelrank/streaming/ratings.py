@@ -39,6 +39,11 @@ DEDUP_WATERMARK = "2 days"
 EVENT_KEY = ["user_id", "item_id", "ts"]
 
 
+def utc_day(ts: str) -> "F.Column":
+    """The UTC calendar day of Unix seconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
+
+
 def deliveries_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Rating deliveries as a stream, one or more landed files per micro-batch."""
     return (
@@ -151,7 +156,7 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, trigger: di
         batch.where(late).drop("rated_at").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
         (
             batch.where(~late)
-            .groupBy("item_id", F.to_date("rated_at").alias("day"))
+            .groupBy("item_id", utc_day("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
             .write.mode("overwrite")
             .parquet(f"{out}/partials/batch={batch_id}")
