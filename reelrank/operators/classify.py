@@ -46,19 +46,6 @@ def _hinge_multiplier(w: list[float]) -> Column:
     return F.when(z * _margin(w) < 1.0, -z).otherwise(F.lit(0.0))
 
 
-def _mean_gradient(examples: DataFrame, multiplier: Column, dim: int) -> list[float]:
-    """Mean of multiplier * x over the examples: one global aggregate, one avg per position.
-
-    Each task reduces its rows to one partial row of ``dim`` sums before
-    anything is shuffled, so a step costs one scan of the cached examples.
-    """
-    scaled = examples.select(multiplier.alias("_c"), "features")
-    row = scaled.agg(
-        *[F.avg(F.col("_c") * F.element_at("features", j + 1)).alias(f"g{j}") for j in range(dim)]
-    ).collect()[0]
-    return [float(row[f"g{j}"]) if row[f"g{j}"] is not None else 0.0 for j in range(dim)]
-
-
 def _norm(v: list[float]) -> float:
     return math.sqrt(sum(x * x for x in v))
 
@@ -68,39 +55,74 @@ def feature_dimension(examples: DataFrame) -> int:
     return int(row["d"] or 0)
 
 
-def gradient_descent(
+def _multiplier(loss: str, w: list[float]) -> Column:
+    return _logistic_multiplier(w) if loss == "logistic" else _hinge_multiplier(w)
+
+
+def gradient_descent_many(
     examples: DataFrame,
-    loss: str = "logistic",
+    losses: list[str],
     steps: int = STEPS,
-    reg: float | None = None,
+    regs: list[float] | None = None,
     tol: float = TOLERANCE,
-) -> list[float]:
-    """Fit weights by full-batch gradient steps; ``loss`` is 'logistic' or 'hinge'.
+) -> list[list[float]]:
+    """Fit several linear models on the same examples, one pass per step for all.
 
-    ``examples`` needs ``features`` (array<double>) and ``label`` (0.0/1.0).
-    The default regularisation is 0 for logistic and 0.01 (L2) for hinge.
+    Each step is one global aggregate that averages every still-active model's
+    per-row gradient position by position (map-side partial sums, then one
+    row per task), so fitting k models costs the scans of one.  Models stop
+    independently when their update becomes small.
     """
-    if reg is None:
-        reg = 0.0 if loss == "logistic" else SVM_REG
+    if regs is None:
+        regs = [0.0 if loss == "logistic" else SVM_REG for loss in losses]
     data = examples.select("features", F.col("label").cast("double").alias("label")).persist()
     try:
         dim = feature_dimension(data)
-        w = [0.0] * dim
+        ws = [[0.0] * dim for _ in losses]
+        active = [True] * len(losses)
         for t in range(1, steps + 1):
-            mult = _logistic_multiplier(w) if loss == "logistic" else _hinge_multiplier(w)
-            g = _mean_gradient(data, mult, dim)
-            step = 1.0 / math.sqrt(t)
-            shrink = 1.0 - reg * step
-            new = [wi * shrink - step * gi for wi, gi in zip(w, g)]
-            diff = _norm([a - b for a, b in zip(new, w)])
-            w = new
-            if diff < tol * max(_norm(w), 1.0):
+            live = [m for m in range(len(losses)) if active[m]]
+            if not live:
                 break
-        return w
+            # Each model's multiplier is computed once per row, then scaled by
+            # every feature position inside the aggregate.
+            scaled = data.select("features", *[_multiplier(losses[m], ws[m]).alias(f"_c{m}") for m in live])
+            cols = [
+                F.avg(F.col(f"_c{m}") * F.element_at("features", j + 1)).alias(f"g{m}_{j}")
+                for m in live
+                for j in range(dim)
+            ]
+            row = scaled.agg(*cols).collect()[0]
+            step = 1.0 / math.sqrt(t)
+            for m in live:
+                g = [float(row[f"g{m}_{j}"]) if row[f"g{m}_{j}"] is not None else 0.0 for j in range(dim)]
+                shrink = 1.0 - regs[m] * step
+                new = [wi * shrink - step * gi for wi, gi in zip(ws[m], g)]
+                diff = _norm([a - b for a, b in zip(new, ws[m])])
+                ws[m] = new
+                if diff < tol * max(_norm(new), 1.0):
+                    active[m] = False
+        return ws
     finally:
         data.unpersist()
 
 
+def gradient_descent(
+    examples: DataFrame,
+    loss: str = "logistic",
+    steps: int = STEPS,
+    reg: float | None = None,
+    tol: float = TOLERANCE,
+) -> list[float]:
+    """Fit weights by full-batch gradient steps; ``loss`` is 'logistic' or 'hinge'.
+
+    ``examples`` needs ``features`` (array<double>) and ``label`` (0.0/1.0).
+    The default regularisation is 0 for logistic and 0.01 (L2) for hinge.
+    """
+    regs = None if reg is None else [reg]
+    return gradient_descent_many(examples, [loss], steps=steps, regs=regs, tol=tol)[0]
+
+
 def weights_frame(spark, weights: list[float]) -> DataFrame:
     """idx, weight rows of a fitted weight vector (model-sized)."""
     return spark.createDataFrame(

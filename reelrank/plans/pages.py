@@ -167,8 +167,9 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """PR and ROC areas of logistic, SVM and naive Bayes 0/1 predictions."""
     ex = examples_of(spark, data_dir).cache()
-    logistic = classify.linear_predictions(ex, classify.gradient_descent(ex, "logistic"))
-    svm = classify.linear_predictions(ex, classify.gradient_descent(ex, "hinge"))
+    w_logistic, w_svm = classify.gradient_descent_many(ex, ["logistic", "hinge"])
+    logistic = classify.linear_predictions(ex, w_logistic)
+    svm = classify.linear_predictions(ex, w_svm)
     clipped = features.clip_negative(ex)
     nb = classify.naive_bayes_predictions(clipped, classify.naive_bayes(clipped))
     rows = []
