@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import classify, features, metrics
+from reelrank.operators import classify, crossval, features, metrics
 from reelrank.operators.indexing import with_position
 from reelrank.session import fresh_path
 from reelrank.sources.tables import read_members, read_page_lines
@@ -198,30 +198,17 @@ def scaled_logistic_report(spark: SparkSession, data_dir: str, out_path: str | N
 
 
 def page_classifier_cv(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS) -> DataFrame:
-    """Held-out accuracy per fold; index, scaler and weights fit on training folds only."""
+    """Held-out accuracy per fold; index, scaler and weights fit on training folds only.
+
+    Examples are numbered by line_id into contiguous folds; all folds are
+    fitted together (see ``reelrank.operators.crossval``).
+    """
     ex = examples_of(spark, data_dir)
     n = ex.count()
     numbered = with_position(ex, ["line_id"], "_seq").withColumn(
         "fold", (F.floor(F.col("_seq") * n_folds / F.lit(max(n, 1))) + 1).cast("int")
-    ).cache()
-    results = []
-    for f in range(1, n_folds + 1):
-        train = numbered.where(F.col("fold") != f)
-        test = numbered.where(F.col("fold") == f)
-        model = fit_page_classifier(train)
-        acc = classify.accuracy(model.predict(test))
-        results.append(
-            acc.select(
-                F.lit(f).cast("int").alias("fold"),
-                F.col("n_examples").alias("n_test"),
-                "n_correct",
-                "accuracy",
-            )
-        )
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    )
+    return crossval.fold_accuracy(numbered, n_folds)
 
 
 def classifier_comparison_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
