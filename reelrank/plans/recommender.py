@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,18 +90,26 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _heldout_error(train, test).select("n_test", "n_scored", "rmse")
 
 
-def kfold_als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated RMSE over the time-ordered folds."""
+def kfold_als_rmse(spark: SparkSession, data_dir: str, parallelism: int = splits.K_FOLDS) -> DataFrame:
+    """Five-fold cross-validated RMSE over the time-ordered folds.
+
+    The folds' models are independent, so they are trained from parallel
+    driver threads (as Spark ML's cross-validator does with ``parallelism``);
+    their jobs share the cluster's task slots.
+    """
     checkpoint_root(spark)
     folded = splits.with_test_fold(current_ratings_of(spark, data_dir)).checkpoint()
-    parts = []
-    for f in range(1, splits.K_FOLDS + 1):
+
+    def one(f: int) -> DataFrame:
         train = folded.where(F.col("test_fold") != f)
         test = folded.where(F.col("test_fold") == f)
         res = _heldout_error(train, test).select(
             F.lit(f).cast("int").alias("fold"), "n_test", "n_scored", "rmse"
         )
-        parts.append(res.checkpoint())
+        return res.checkpoint()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(one, range(1, splits.K_FOLDS + 1)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
