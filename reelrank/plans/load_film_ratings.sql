@@ -7,4 +7,6 @@ WITH cur AS (
       AND user_id IN (SELECT user_id FROM members)
       AND item_id IN (SELECT item_id FROM films))
   WHERE rn = 1)
-SELECT user_id, item_id, rating, ts, to_timestamp(ts) AS rated_at, received_at FROM cur
+SELECT user_id, item_id, rating, ts, to_timestamp(ts) AT TIME ZONE 'UTC' AS rated_at,
+       received_at AT TIME ZONE 'UTC' AS received_at
+FROM cur
