@@ -138,35 +138,46 @@ def recommender_run(spark: SparkSession, data_dir: str, out_path: str | None = N
     Writes the three profiles, member 789's top ten with titles, the ten films
     most similar to film 567 with titles, and the metric rows under
     ``out_path``; returns the metric rows (mse, rmse, map_at_10, map), all on
-    the training ratings.
+    the training ratings.  Independent outputs are written from parallel
+    driver threads, so their jobs share the cluster instead of queueing.
     """
     out = out_path or fresh_path(spark, "recommender_run")
     members = read_members(spark, data_dir)
     films = read_films(spark, data_dir)
     current = current_ratings_of(spark, data_dir).checkpoint()
-    profile.member_profile(members).write.mode("overwrite").parquet(f"{out}/member_profile")
-    profile.film_profile(films).write.mode("overwrite").parquet(f"{out}/film_profile")
-    profile.rating_profile(current, members, films).write.mode("overwrite").parquet(f"{out}/rating_profile")
-
-    factors = _train(current)
-    recs = recommend.recommend_for_user(factors, DEFAULT_USER, TOP_N)
-    profile.attach_titles(recs, films).write.mode("overwrite").parquet(f"{out}/recommendations_{DEFAULT_USER}")
-    recommend.similar_items(factors.items, films, DEFAULT_ITEM, TOP_N).write.mode("overwrite").parquet(
-        f"{out}/similar_{DEFAULT_ITEM}"
-    )
 
-    err = metrics.regression_metrics(recommend.predict_pairs(current, factors))
-    truth = current.select("user_id", "item_id")
-    top = recommend.top_k_for_users(factors, TOP_N)
-    map_k = metrics.map_at_k(metrics.average_precision_at_k(top, truth, TOP_N))
-    full = metrics.mean_average_precision(recommend.truth_ranks(current, factors))
-    rows = (
-        err.select(F.lit("mse").alias("metric"), F.col("mse").alias("value"))
-        .unionByName(err.select(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")))
-        .unionByName(map_k.select(F.lit("map_at_10").alias("metric"), F.col("map_at_k").alias("value")))
-        .unionByName(full.select(F.lit("map").alias("metric"), F.col("map").alias("value")))
-    )
-    rows.write.mode("overwrite").parquet(f"{out}/metrics")
+    def write(df: DataFrame, name: str) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+
+    def metric_rows(factors: recommend.Factors) -> None:
+        err = metrics.regression_metrics(recommend.predict_pairs(current, factors))
+        truth = current.select("user_id", "item_id")
+        top = recommend.top_k_for_users(factors, TOP_N)
+        map_k = metrics.map_at_k(metrics.average_precision_at_k(top, truth, TOP_N))
+        full = metrics.mean_average_precision(recommend.truth_ranks(current, factors))
+        rows = (
+            err.select(F.lit("mse").alias("metric"), F.col("mse").alias("value"))
+            .unionByName(err.select(F.lit("rmse").alias("metric"), F.col("rmse").alias("value")))
+            .unionByName(map_k.select(F.lit("map_at_10").alias("metric"), F.col("map_at_k").alias("value")))
+            .unionByName(full.select(F.lit("map").alias("metric"), F.col("map").alias("value")))
+        )
+        write(rows, "metrics")
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        jobs = [
+            pool.submit(write, profile.member_profile(members), "member_profile"),
+            pool.submit(write, profile.film_profile(films), "film_profile"),
+            pool.submit(write, profile.rating_profile(current, members, films), "rating_profile"),
+        ]
+        factors = _train(current)
+        recs = profile.attach_titles(recommend.recommend_for_user(factors, DEFAULT_USER, TOP_N), films)
+        jobs += [
+            pool.submit(write, recs, f"recommendations_{DEFAULT_USER}"),
+            pool.submit(write, recommend.similar_items(factors.items, films, DEFAULT_ITEM, TOP_N), f"similar_{DEFAULT_ITEM}"),
+            pool.submit(metric_rows, factors),
+        ]
+        for job in jobs:
+            job.result()
     return spark.read.parquet(f"{out}/metrics")
 
 

@@ -95,3 +95,20 @@ def test_holdout_map_at_10_bounds(spark):
     held = recommender.per_user_holdout(spark, folder).where("holdout = 'ua' AND split = 'test'").toPandas()
     assert row.n_users == held.user_id.nunique()
     assert 0.0 <= row.map_at_10 <= 1.0
+
+
+def test_recommender_run_metrics_and_outputs(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    out = str(tmp_path / "run")
+    rows = {r.metric: r.value for r in recommender.recommender_run(spark, folder, out_path=out).collect()}
+    assert set(rows) == {"mse", "rmse", "map_at_10", "map"}
+    assert abs(rows["rmse"] - math.sqrt(rows["mse"])) < 1e-12
+    current = current_ratings_of(spark, folder).toPandas()
+    base = math.sqrt(((current.rating - current.rating.mean()) ** 2).mean())
+    assert rows["rmse"] < base
+    assert 0.0 <= rows["map_at_10"] <= 1.0 and 0.0 <= rows["map"] <= 1.0
+    for name in ["member_profile", "film_profile", "rating_profile", "metrics"]:
+        assert spark.read.parquet(f"{out}/{name}").count() >= 1
+    # Member 789 and film 567 may not exist in a small folder; their outputs exist, maybe empty.
+    for name in ["recommendations_789", "similar_567"]:
+        assert spark.read.parquet(f"{out}/{name}").count() <= 10
