@@ -34,19 +34,19 @@ class Sender:
         self.held: list[tuple[np.ndarray, ...]] = []
         self.size = 0
 
-    def add(self, keys: np.ndarray, owners: np.ndarray, places: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        self.held.append((keys, owners, np.zeros(len(keys), np.int64) if places is None else places))
+    def add(self, keys: np.ndarray, owners: np.ndarray, places: np.ndarray, shard: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Hold the triples for the ranges of their keys, or for the given ``shard`` of each."""
+        self.held.append((keys, owners, places, shard_of(keys, self.shards) if shard is None else shard))
         self.size += len(keys)
         if self.size >= FLUSH:
             yield from self.flush()
 
     def flush(self) -> Iterator[pa.RecordBatch]:
         if self.size:
-            keys, owners, places = (np.concatenate(c) for c in zip(*self.held))
+            keys, owners, places, shard = (np.concatenate(c) for c in zip(*self.held))
             self.held, self.size = [], 0
-            order = np.argsort(keys)
-            keys, owners, places = keys[order], owners[order], places[order]
-            shard = shard_of(keys, self.shards)
+            order = np.lexsort((keys, shard))
+            keys, owners, places, shard = keys[order], owners[order], places[order], shard[order]
             starts = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1])))
             rows = []
             for a, b in zip(starts, [*starts[1:], len(keys)]):
