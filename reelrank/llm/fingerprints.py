@@ -6,7 +6,7 @@ Words are compared with A-Z folded; a text of fewer than five words is one shing
 
 Null and empty texts have the empty fingerprint, which resembles only another
 empty one.  Equal texts have equal fingerprints.  Rows that share a doc_id are
-ordered by their text.
+ordered by their text.  Rows without a doc_id have no next document and are left out.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def beside_next(docs: DataFrame, ranges: int) -> DataFrame:
     document right after the one with the next smaller doc_id.
     """
     share = [i / ranges for i in range(1, ranges)]
-    cuts = docs.agg(F.percentile_approx("doc_id", share or [0.5], 10 * ranges)).first()[0] or []
+    cuts = docs.agg(F.percentile_approx("doc_id", share or [0.5], 10 * ranges)).first()[0] or [0]
     splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_id", outputCol="_range").transform(
         docs.select("doc_id", "text", F.col("doc_id").cast("double").alias("_id"))
@@ -160,7 +160,7 @@ def compare_with_edits(docs: DataFrame, ranges: int, k: int = SMALLEST) -> DataF
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    return beside_next(docs, ranges).mapInArrow(
+    return beside_next(docs.where("doc_id is not null"), ranges).mapInArrow(
         compare,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )

@@ -199,18 +199,19 @@ def fit(
     return LanguageModel(languages, (weights * scale).astype(np.float32), bias, idf, temperature)
 
 
-def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
-    """Columns ``keep`` (doc_id alone by default) with lang_pred and score for every text."""
+def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None, language: str = "lang_pred", confidence: str = "score") -> DataFrame:
+    """Columns ``keep`` (doc_id alone by default), then every text's ``language`` and the model's ``confidence`` in it."""
     keep = keep or ["doc_id"]
     types = dict(docs.dtypes)
     schema = ", ".join(f"`{c}` {types[c]}" for c in keep)
     table = (model.weights * model.idf[:, None]).astype(np.float32)
     names = np.array([*model.languages, UNKNOWN], object)
+    column = "text" if "text" in keep else "_text"
     idf, bias, temperature = model.idf.astype(np.float32), model.bias, model.temperature
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "_text"):
-            grams, starts, lettered = _grams(part.column("_text").to_pylist())
+        for part in slices(batches, column):
+            grams, starts, lettered = _grams(part.column(column).to_pylist())
             weight = sum(np.add.reduceat(idf[g], starts, dtype=float) for g in grams)
             logits = np.empty((len(starts), len(bias)))
             for k in range(len(bias)):
@@ -222,10 +223,11 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None
                 p = _softmax((logits[known] / weight[known, None] + bias) / temperature)
                 best[known], top[known] = p.argmax(axis=1), p.max(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [*part.columns[:-1], pa.array(names[best], pa.string()), pa.array(top)], [*keep, "lang_pred", "score"]
+                [*part.columns[: len(keep)], pa.array(names[best], pa.string()), pa.array(top)], [*keep, language, confidence]
             )
 
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(score, f"{schema}, lang_pred string, score double")
+    rows = docs.select(*keep) if column == "text" else docs.select(*keep, F.col("text").alias(column))
+    return rows.mapInArrow(score, f"{schema}, `{language}` string, `{confidence}` double")
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.words import find_words, read_documents, slices
 
+KEY = b"set your own secret"  # a default for trials: whoever knows the key can turn surrogates back
+
 # Common given names by script and gender: both what is looked for and what replaces it.
 GIVEN = {
     ("latin", "f"): "Mary Anna Maria Emma Laura Julia Sarah Linda Susan Karen Lisa Nancy Sandra Sophie Claire Camille Elena Carmen Lucia Petra Monika Ursula Sabine Isabel".split(),
@@ -246,7 +248,7 @@ def replace_private_data(docs: DataFrame, key: bytes, column: str = "text") -> D
     return docs.select(*kept, column).mapInArrow(run, schema)
 
 
-def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: bytes = b"set your own secret") -> DataFrame:
+def documents_with_surrogates(spark: SparkSession, sf_dir: str, key: bytes = KEY) -> DataFrame:
     """Every document with its personal data replaced, and the kinds that were found in it."""
     replaced = replace_private_data(read_documents(spark, sf_dir, "doc_id", "text"), key)
     return replaced.select("doc_id", F.size("private_data").alias("n_replaced"), "private_data", "text")
