@@ -12,11 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 FLUSH = 1 << 20
 SCHEMA = "shard int, keys binary, owners binary, places binary"
 
 
+def shard_count(spark: SparkSession) -> int:
+    """Ranges for a session: several for each shuffle partition, so that a task holds a part of its rows at a time."""
+    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def planes(values: np.ndarray) -> bytes:
     """64-bit values with all first bytes first, then all second bytes, and so on."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()

@@ -16,7 +16,8 @@ words have their own ``p(w)``; all others, seen or not, share what is left.
 
 Tokens are words with A-Z folded, and one end for each text.  A null text is empty and
 has its end only.  Without training texts every word is unknown.  Equal texts have equal
-scores.  Rows that share a doc_id are scored as one text each and added up.
+scores.  Rows that share a doc_id are scored as one text each and added up; rows without
+a doc_id are left out.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.exchange import SCHEMA, Sender, received
+from reelrank.llm.exchange import SCHEMA, Sender, received, shard_count
 from reelrank.llm.words import find_words, fold, mix, read_documents, slices
 from reelrank.session import checkpoint_root
 
@@ -142,7 +143,7 @@ def count_words(training: DataFrame, shards: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sender = Sender(shards)
-        for part in slices(batches, size=8 << 20):
+        for part in slices(batches):
             found, n = np.unique(tokens(part)[0], return_counts=True)
             yield from sender.add(found, n.astype(np.int64), np.zeros(len(found), np.int64))
         yield from sender.flush()
@@ -276,9 +277,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.where("doc_id is not null")
     checkpoint_root(spark)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shard_count(spark)
     counts = count_words(docs.where("not held_out"), shards).checkpoint()
     vocabulary = choose_vocabulary(counts)
     both = baseline(docs, counts, vocabulary).join(pair_scores(docs, vocabulary, shards), "doc_id")

@@ -4,7 +4,7 @@ Two documents link when their sets' intersection is at least 80 % of their union
 The join is size-aware.  Shingles are ordered with the frequent ones last, so linked
 sets share the front of this order.  Small sets send every pair of shingles of their
 front and meet only where a whole pair agrees; large sets send single shingles, whose
-inverted lists are scanned.  The boundary is where the two cost the same over the
+inverted lists are scanned, and drop out unless enough of these occur elsewhere.  The boundary is where the two cost the same over the
 corpus's set sizes.
 
 Equal sets count as one.  A list's sets are compared with a few of them at a time, and
@@ -13,7 +13,7 @@ known; so a large group of copies costs a few comparisons for each member.
 
 Words are compared with A-Z folded.  A text of fewer than five words is one shingle.
 Null texts and texts without words have no shingles and link with nothing.  Repeated
-rows link with each other.  Set and shingle hashes have 64 bits.
+rows link with each other; rows without a doc_id are left out.  Set and shingle hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
-from reelrank.llm.exchange import SCHEMA, Sender, from_planes, planes, received
+from reelrank.llm.exchange import SCHEMA, Sender, from_planes, planes, received, shard_count
 from reelrank.llm.words import find_words, mix, read_documents, shingle_sets, slices
 from reelrank.session import checkpoint_root
 
@@ -35,6 +35,7 @@ SHINGLE = 5
 PERCENT = 80
 FREQUENT = 200_000  # shingles whose order of frequency is known to all tasks
 SCAN = 3.0  # cost of scanning one posting, in sent subsets
+SPARE = 5  # a large set sends a fifth of its shingles more than needed, and must then meet as many
 BITS = 26
 
 
@@ -79,7 +80,7 @@ def choose_boundary(members: DataFrame) -> int:
         sizes[n] = sets
     front = np.arange(most + 1) - _least_common(np.arange(most + 1))
     pairs = np.cumsum(sizes * (front + 2) * (front + 1) / 2)
-    single = np.cumsum((sizes * (front + 1) * (1 + SCAN))[::-1])[::-1]
+    single = np.cumsum((sizes * (front + np.maximum(1, np.arange(most + 1) // SPARE)) * (1 + SCAN))[::-1])[::-1]
     cost = [pairs[x] + single[min(most, x * PERCENT // 100 + 1)] for x in range(4, most)]
     return 4 + int(np.argmin(cost))
 
@@ -94,28 +95,39 @@ def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray, boundary: int) -> np.ndarray:
-    """What a set sends: two linked sets of different content have one of these in common."""
+def signatures(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """What a set sends, and which of it lies in the set's front.
+
+    Two linked sets of different content have one of their fronts' signatures in common.
+    """
     n = len(shingles)
     if n < 4:  # links with equal sets only
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0, bool)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         shingles = shingles[np.argsort(np.where(frequent[at] == shingles, rank[at], -1), kind="stable")]
-    front, out = n - int(_least_common(n)), []
+    front, out, leads = n - int(_least_common(n)), [], []
     if n <= boundary:
         i, j = _pairs(front + 2)
         low, high = np.minimum(shingles[i], shingles[j]), np.maximum(shingles[i], shingles[j])
         out.append(mix(low * np.uint64(0x9E3779B97F4A7C15) + high))
+        leads.append(np.ones(len(i), bool))
     if n * 100 > boundary * PERCENT:
-        out.append(shingles[: front + 1])
-    return np.concatenate(out)
+        out.append(shingles[: front + max(1, n // SPARE)])
+        leads.append(np.arange(len(out[-1])) <= front)
+    return np.concatenate(out), np.concatenate(leads)
 
 
 def inverted_lists(docs: DataFrame, common: DataFrame, boundary: int, shards: int) -> DataFrame:
-    """Sets that share a signature: rows (list_id, set_id, n), equal lists once."""
-    top = common.orderBy(F.desc("n"), "id").limit(FREQUENT).toPandas()
-    ids = top["id"].to_numpy(np.int64).view(np.uint64)
+    """Sets that share signatures: rows (list_id, set_id, n, shared), equal lists once.
+
+    Linked sets share at least ``n // SPARE`` single shingles, ``n`` being the smaller
+    set's size, so a large set with fewer shared ones has no link.  Only fronts make
+    lists, which keeps out sets that have no more than frequent passages in common.
+    ``shared`` grows with the part of a set that others have too.
+    """
+    top = common.orderBy(F.desc("n"), "id").limit(FREQUENT).toArrow()
+    ids = top["id"].to_numpy().view(np.uint64)
     order = np.argsort(ids)
     rank = np.argsort(np.argsort(top["n"].to_numpy(), kind="stable"))
     shared = docs.sparkSession.sparkContext.broadcast((ids[order], rank[order]))
@@ -127,76 +139,86 @@ def inverted_lists(docs: DataFrame, common: DataFrame, boundary: int, shards: in
             for s in _sets(part):
                 if len(s) >= 4 and (own := set_id(s)) not in seen:
                     seen.add(own)
-                    found = signatures(s, *shared.value, boundary)
+                    found, leads = signatures(s, *shared.value, boundary)
                     keys.append(found)
                     owners.append(np.full(len(found), own))
-                    sizes.append(np.full(len(found), len(s)))
+                    sizes.append(len(s) << 1 | leads)
             if len(seen) > 1 << 20:
                 seen.clear()
             if keys:
                 yield from sender.add(np.concatenate(keys), np.concatenate(owners), np.concatenate(sizes))
         yield from sender.flush()
 
+    def several(keys: np.ndarray) -> np.ndarray:
+        """Which of the sorted keys occur more than once."""
+        same = np.zeros(len(keys) + 1, bool)
+        same[1:-1] = keys[1:] == keys[:-1]
+        return same[1:] | same[:-1]
+
     def meet(table: pa.Table) -> pa.Table:
         keys, owners, sizes = received(table)
-        shared_key = np.zeros(len(keys) + 1, bool)
-        shared_key[1:-1] = keys[1:] == keys[:-1]
-        kept = shared_key[1:] | shared_key[:-1]
-        keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
         order = np.lexsort((owners, keys))
         keys, owners, sizes = keys[order], owners[order], sizes[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
         keys, owners, sizes = keys[new], owners[new], sizes[new]
+        kept = several(keys)
+        keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
+        sets, first, met = np.unique(owners, return_index=True, return_counts=True)
+        counts = {"list_id": pa.nulls(len(sets), pa.int64()), "set_id": sets, "n": sizes[first] >> 1, "met": met}
+        leads = sizes & 1 == 1
+        keys, owners, sizes = keys[leads], owners[leads], sizes[leads] >> 1
+        kept = several(keys)
+        keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
         if not len(keys):
-            return pa.table({"list_id": pa.array([], pa.int64()), "set_id": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+            return pa.table(counts)
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        lengths = np.diff(np.append(starts, len(keys)))
         names = mix(np.add.reduceat(mix(owners.view(np.uint64)), starts))
-        _, first = np.unique(names, return_index=True)
         used = np.zeros(len(starts), bool)
-        used[first] = True
-        rows = np.repeat(used & (lengths > 1), lengths)
-        return pa.table({"list_id": np.repeat(names, lengths)[rows].view(np.int64), "set_id": owners[rows], "n": sizes[rows]})
+        used[np.unique(names, return_index=True)[1]] = True
+        lengths = np.diff(np.append(starts, len(keys)))
+        rows = np.repeat(used, lengths)
+        lists = {"list_id": np.repeat(names, lengths)[rows].view(np.int64), "set_id": owners[rows], "n": sizes[rows], "met": np.zeros(rows.sum(), np.int64)}
+        return pa.concat_tables([pa.table(counts), pa.table(lists)])
 
     sent = docs.select("text").mapInArrow(send, SCHEMA)
-    return sent.groupBy("shard").applyInArrow(meet, "list_id long, set_id long, n long").distinct()
+    rows = sent.groupBy("shard").applyInArrow(meet, "list_id long, set_id long, n long, met long").checkpoint()
+    least = F.expr(f"greatest(1, ceil(n * {PERCENT} / 100) div {SPARE})")
+    met = rows.where("list_id is null").groupBy("set_id", "n").agg(F.sum("met").alias("met")).where((F.col("n") <= boundary) | (F.col("met") >= least))
+    lists = rows.where("list_id is not null").select("list_id", "set_id", "n").distinct()
+    return lists.join(met.select("set_id", (F.col("met") / F.col("n")).alias("shared")), "set_id")
 
 
 def stored_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingles of the sets named in ``wanted``.
+    """The shingles of the sets of the documents whose doc_id is ``wanted``, laid out by set_id.
 
-    A table of 2**BITS bits tells every task which sets it can leave out; the few that
-    it lets through wrongly find no partner later.
+    A table of 2**BITS bits tells every task which documents it can leave out.  The few
+    that it lets through wrongly repeat a set or find no partner.
     """
-    bit = F.col("set_id").bitwiseAND(F.lit((1 << BITS) - 1))
-    words = wanted.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(set_id & 63 as int))").alias("bit"))
+    folded = F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 17)).bitwiseAND(F.lit((1 << BITS) - 1))
+    words = wanted.select(folded.alias("at")).select(F.shiftright("at", 6).alias("word"), F.expr("shiftleft(1L, cast(at & 63 as int))").alias("bit"))
     marks = np.zeros(1 << (BITS - 6), np.int64)
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    marks[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks[found["word"].to_numpy()] = found["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(marks)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = shared.value.view(np.uint64), set()
+        bits = shared.value.view(np.uint64)
         for part in slices(batches):
-            ids, data = [], []
-            for s in _sets(part):
-                own = set_id(s)
-                low = own & ((1 << BITS) - 1)
-                if int(bits[low >> 6]) >> (low & 63) & 1 and own not in seen:
-                    seen.add(own)
-                    ids.append(own)
-                    data.append(planes(np.diff(s, prepend=np.uint64(0))))
-            if len(seen) > 1 << 20:
-                seen.clear()
-            if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], ["set_id", "shingles"])
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            at = (ids ^ (ids >> 17)) & ((1 << BITS) - 1)
+            part = part.filter(pa.array(bits[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1) == 1))
+            sets = [s for s in _sets(part) if len(s)] if part.num_rows else []
+            if sets:
+                data = [planes(np.diff(s, prepend=np.uint64(0))) for s in sets]
+                yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array(data, pa.binary())], ["set_id", "shingles"])
 
-    return docs.select("text").mapInArrow(pick, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return docs.select("doc_id", "text").mapInArrow(pick, "set_id long, shingles binary").repartition(partitions, "set_id")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets link.  Each ``a`` is compared with some thousand ``b`` in one call."""
+    """The pairs (a, b) with their Jaccard distance and whether they are linked.  Each ``a`` is compared with some thousand ``b`` in one call."""
 
     def compare(table: pa.Table) -> pa.Table:
         own = table.column("b").to_pylist()
@@ -207,53 +229,88 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         every = np.concatenate([shingles[i] for i in others])
         at = np.minimum(np.searchsorted(base, every), len(base) - 1)
         common = np.add.reduceat((base[at] == every).astype(np.int64), np.cumsum(lengths) - lengths)
-        linked = np.flatnonzero(100 * common >= PERCENT * (len(base) + lengths - common))
-        return pa.table({"a": table.column("a").slice(0, 1).combine_chunks().take(pa.array(np.zeros(len(linked), np.int64))), "b": pa.array([own[others[i]] for i in linked], pa.int64())})
+        union = len(base) + lengths - common
+        return pa.table(
+            {
+                "a": table.column("a").combine_chunks().take(pa.array(others)),
+                "b": pa.array([own[i] for i in others], pa.int64()),
+                "distance": 1 - common / union,
+                "linked": 100 * common >= PERCENT * union,
+            }
+        )
 
     sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / 2000).alias("chunks"))
     dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("chunks")).alias("chunk"))
     left = dealt.select("a", "chunk").distinct().join(sets.withColumnRenamed("set_id", "a"), "a").select("a", "chunk", F.lit(None).cast("long").alias("b"), "shingles")
     right = dealt.join(sets.withColumnRenamed("set_id", "b"), "b").select("a", "chunk", "b", "shingles")
-    return left.union(right).groupBy("a", "chunk").applyInArrow(compare, "a long, b long")
+    return left.union(right).groupBy("a", "chunk").applyInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
-def link_sets(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """Component of every set that shares a list: columns node and component."""
-    lists = lists.checkpoint()
-    sets = stored_sets(docs, lists.select("set_id").distinct()).checkpoint()
+def _ranked(rows: DataFrame, most: int, *order) -> DataFrame:
+    """Up to ``most`` rows of each list, as the sets (a) to compare its others with."""
+    place = F.row_number().over(Window.partitionBy("list_id").orderBy(*order, "set_id"))
+    chosen = rows.withColumn("place", place).where(F.col("place") <= most)
+    return chosen.select("list_id", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.col("distance").alias("a_distance"))
+
+
+def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFrame:
+    """Component of every set that shares a list: columns node and component.
+
+    Each list is first compared with the set that shares most with others, then the sets
+    still apart with some of the list's largest group, and last everything still apart
+    with the whole list.  Jaccard distance obeys the triangle inequality, so two sets whose
+    distances to the list's first set differ by more than a link allows are not compared.
+    """
+    lists = lists.withColumn("distance", F.lit(None).cast("double")).checkpoint()
+    one_document = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = stored_sets(docs, one_document.join(lists, "set_id", "left_semi")).checkpoint()
     edges = docs.sparkSession.createDataFrame([], "a long, b long")
     labels = docs.sparkSession.createDataFrame([], "node long, component long")
-    compared = 1
+    columns, turn = lists.columns, 0
     while True:
         placed = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         groups = placed.groupBy("list_id", "component").count().groupBy("list_id").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
-        open_lists = placed.join(groups.where("groups > 1"), "list_id").drop("groups").checkpoint()
-        if not open_lists.limit(1).count():
+        lists = placed.join(groups.where("groups > 1"), "list_id").checkpoint()
+        if lists.isEmpty():
             return labels
-        outside = open_lists.where("component <> largest")
-        place = F.row_number().over(Window.partitionBy("list_id").orderBy(F.xxhash64("set_id"), "set_id"))
-        chosen = outside.withColumn("place", place).where(F.col("place") <= compared).select("list_id", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component")).checkpoint()
+        apart = lists.where("component <> largest")
+        if turn == 0:
+            chosen = _ranked(lists, 1, F.desc("shared"))
+        elif turn == 1:
+            chosen = _ranked(lists.where("component = largest"), 16, F.desc("shared"))
+        else:
+            chosen = _ranked(apart, 16**turn, F.xxhash64("set_id"))
+        chosen = chosen.checkpoint()
         pairs = (
-            open_lists.join(chosen, "list_id")
+            (apart if turn == 1 else lists)
+            .join(chosen, "list_id")
             .where("component <> a_component")
             .where(F.least("n", "a_n") * 100 >= F.greatest("n", "a_n") * PERCENT)
+            .where(F.coalesce(F.abs(F.col("distance") - F.col("a_distance")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True)))
             .select("a", F.col("set_id").alias("b"))
             .distinct()
         )
-        edges = edges.union(verified(pairs, sets)).checkpoint()
+        compared = verified(pairs, sets).checkpoint()
+        edges = edges.union(compared.where("linked").select("a", "b"))
         labels = connected_components(edges)
-        done = chosen.select("list_id", F.col("a").alias("set_id"))
-        lists = open_lists.select("list_id", "set_id", "n").join(done, ["list_id", "set_id"], "left_anti").checkpoint()
-        compared *= 4
+        if turn == 0:
+            first = lists.drop("distance").join(chosen.select("list_id", "a"), "list_id")
+            known = compared.select("a", F.col("b").alias("set_id"), "distance")
+            lists = first.join(known, ["a", "set_id"], "left").withColumn("distance", F.when(F.col("a") == F.col("set_id"), 0.0).otherwise(F.col("distance")))
+        elif turn > 1:
+            lists = lists.join(chosen.select("list_id", F.col("a").alias("set_id")), ["list_id", "set_id"], "left_anti")
+        lists = lists.select(*columns)
+        turn += 1
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links, the document's own included."""
     checkpoint_root(docs.sparkSession)
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.where("doc_id is not null")
+    shards = shard_count(docs.sparkSession)
     members, common = measure(docs)
-    lists = inverted_lists(docs, common, choose_boundary(members), shards)
-    labels = link_sets(docs, lists)
+    boundary = choose_boundary(members)
+    labels = link_sets(docs, members, inverted_lists(docs, common, boundary, shards))
     placed = members.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

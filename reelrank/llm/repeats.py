@@ -13,7 +13,8 @@ already.  So a passage that a third of all documents share sends one suffix per
 
 Null texts and texts without words have nothing to remove.  Words are compared as they
 are; suffixes by 64-bit hashes of their words.  Documents that share a doc_id count as
-one for what is earlier, and lose the words at the places where either repeats.
+one for what is earlier, and lose the words at the places where either repeats.  Rows
+without a doc_id are left out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.exchange import FLUSH, SCHEMA, Sender, from_planes, planes, received
+from reelrank.llm.exchange import FLUSH, SCHEMA, Sender, from_planes, planes, received, shard_count
 from reelrank.llm.words import Words, chain, find_words, mix, read_documents, slices, windows
 
 DEPTH = 13
@@ -146,7 +147,7 @@ def find_repeats(docs: DataFrame, shards: int) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the kept words of every document, joined by single spaces."""
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs, shards = docs.where("doc_id is not null"), shard_count(docs.sparkSession)
     found = find_repeats(docs, shards)
 
     def cut(texts: pa.Table, finds: pa.Table) -> pa.Table:
