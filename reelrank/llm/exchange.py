@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 FLUSH = 1 << 20
 SCHEMA = "shard int, keys binary, owners binary, places binary"
@@ -23,6 +24,13 @@ def shard_count(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket(doc_id: Column | np.ndarray, shards: int):
+    """The task that puts a document's finds together, alike for columns and arrays."""
+    if isinstance(doc_id, np.ndarray):
+        return (doc_id ^ (doc_id >> 17)) % shards
+    return F.pmod(doc_id.bitwiseXOR(F.shiftright(doc_id, 17)), F.lit(shards)).cast("int")
+
+
 def planes(values: np.ndarray) -> bytes:
     """64-bit values with all first bytes first, then all second bytes, and so on."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()

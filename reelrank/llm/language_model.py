@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.exchange import SCHEMA, Sender, received, shard_count
+from reelrank.llm.exchange import SCHEMA, Sender, bucket, received, shard_count
 from reelrank.llm.words import find_words, fold, mix, read_documents, slices
 from reelrank.session import checkpoint_root
 
@@ -264,12 +264,27 @@ def pair_scores(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
         pair = np.cumsum(new) - 1
         logs = np.log10(shares[pair] + backoff[pair] * CODES[codes])
         documents, place = np.unique(owners >> 1, return_inverse=True)
-        return pa.table({"doc_id": documents, "score": np.bincount(place, logs, len(documents))})
+        sums, to = np.bincount(place, logs, len(documents)), bucket(documents, shards)
+        order = np.argsort(to, kind="stable")
+        to, first = np.unique(to[order], return_index=True)
+        cuts = pa.array(np.append(first, len(order)), pa.int32())
+        return pa.table(
+            {
+                "bucket": pa.array(to, pa.int32()),
+                "documents": pa.ListArray.from_arrays(cuts, pa.array(documents[order])),
+                "scores": pa.ListArray.from_arrays(cuts, pa.array(sums[order])),
+            }
+        )
+
+    def add(table: pa.Table) -> pa.Table:
+        documents, place = np.unique(table.column("documents").combine_chunks().flatten().to_numpy(), return_inverse=True)
+        return pa.table({"doc_id": documents, "score": np.bincount(place, table.column("scores").combine_chunks().flatten().to_numpy())})
 
     held = np.flatnonzero(vocabulary.words == END)
     starts = int(vocabulary.counts[held[0]]) if len(held) else 0  # every text has one start and one end
     sent = docs.select("doc_id", "text", "held_out").mapInArrow(send, SCHEMA)
-    return sent.groupBy("shard").applyInArrow(score, "doc_id long, score double").groupBy("doc_id").agg(F.sum("score").alias("score"))
+    parts = sent.groupBy("shard").applyInArrow(score, "bucket int, documents array<long>, scores array<double>")
+    return parts.groupBy("bucket").applyInArrow(add, "doc_id long, score double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

@@ -24,10 +24,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.exchange import FLUSH, SCHEMA, Sender, from_planes, planes, received, shard_count
+from reelrank.llm.exchange import FLUSH, SCHEMA, Sender, bucket, from_planes, planes, received, shard_count
 from reelrank.llm.words import Words, chain, find_words, mix, read_documents, slices, windows
 
 DEPTH = 13
@@ -77,13 +77,6 @@ def prefix_shard(words: Words, at: np.ndarray, frequent: list[np.ndarray], shard
     return ((mix(prefix) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def bucket(doc_id: Column | np.ndarray, shards: int):
-    """The task that puts a document's finds together, alike for columns and arrays."""
-    if isinstance(doc_id, np.ndarray):
-        return (doc_id ^ (doc_id >> 17)) % shards
-    return F.pmod(doc_id.bitwiseXOR(F.shiftright(doc_id, 17)), F.lit(shards)).cast("int")
-
-
 def _later(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Whether each of the sorted keys is held by a smaller owner too."""
     starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, int)
