@@ -198,7 +198,8 @@ def decision_tree(
 ) -> tuple[object, DataFrame]:
     """Entropy tree of Spark ML; returns the model and line-level predictions.
 
-    The prediction is 1.0 when the predicted probability of class 1 is above 0.5.
+    The prediction is 1.0 when the predicted probability of class 1 is above 0.5.  When
+    every label is 0 the model knows no class 1, whose probability is then 0.
     """
     data = examples.withColumn("_vec", array_to_vector("features")).withColumn(
         "label", F.col("label").cast("double")
@@ -213,7 +214,7 @@ def decision_tree(
     ).fit(data)
     scored = model.transform(data).withColumn(
         "prediction",
-        (F.element_at(vector_to_array("probability"), 2) > 0.5).cast("double"),
+        (F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0)) > 0.5).cast("double"),
     )
     return model, scored.drop("_vec", "rawPrediction", "probability")
 

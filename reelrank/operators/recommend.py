@@ -25,7 +25,7 @@ RANK = 50
 ITERATIONS = 10
 REG = 0.01
 SEED = 42
-MAX_BLOCKS = 512
+BLOCKS = 16
 
 
 @dataclass
@@ -48,9 +48,14 @@ def als_factors(
     max_iter: int = ITERATIONS,
     reg: float = REG,
     seed: int = SEED,
+    blocks: int = BLOCKS,
 ) -> Factors:
     """Explicit-feedback ALS on (user_id, item_id, rating) with 64-bit ids.
 
+    ``blocks`` cuts members and films alike.  Starting factors are seeded by block, so
+    a seed gives the same model on any cluster as long as ``blocks`` is the same; raise
+    it with the data, not with the cores.
+
     Spark's ALS scales the regularisation by each member's and film's rating
     count.  Ids are mapped to dense ints first and mapped back afterwards;
     the factor tables are checkpointed so later jobs do not retrain, and the
@@ -67,10 +72,6 @@ def als_factors(
         .join(items, "item_id")
         .select("u", F.col("_dense").alias("i"), F.col("rating").cast("float").alias("r"))
     )
-    # One block per core: fewer blocks leave cores idle, more add shuffle and
-    # per-block overhead.  Capped so a very large cluster does not split the
-    # factor matrices into slivers.
-    blocks = max(2, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
     als = ALS(
         rank=rank,
         maxIter=max_iter,
