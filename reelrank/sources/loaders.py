@@ -55,13 +55,22 @@ def merge_ratings(deliveries: DataFrame, members: DataFrame, films: DataFrame, t
     next log batch of the table (see ``reelrank.sources.ratings_log``), so a
     merge costs what the batch holds; invalid deliveries go to
     ``<table>/_quarantine/batch=<id>`` with a reason.  A run that stops before
-    its batch is committed is redone under the same id.  Returns the current
+    its batch is committed is redone under the same id.  Deliveries that the table or its
+    quarantine already holds add no rows, so running a load again changes nothing.  Returns the current
     ratings with ``rated_at``.
     """
     spark = deliveries.sparkSession
     batch_id = ratings_log.next_batch_id(spark, table)
-    quarantine(deliveries, members, films).write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch_id}")
-    ratings_log.write_batch(valid_ratings(deliveries, members, films), table, batch_id)
+    rejected = quarantine(deliveries, members, films)
+    valid = valid_ratings(deliveries, members, films)
+    if batch_id:
+        pair, newness = ["user_id", "item_id"], F.struct("ts", "received_at")
+        stored = ratings_log.read_current(spark, table).select(*pair, newness.alias("_stored"))
+        valid = valid.join(stored, pair, "left").where(F.col("_stored").isNull() | (newness > F.col("_stored")))
+        known = spark.read.parquet(*[f"{table}/_quarantine/batch={b}" for b in range(batch_id)]).select("user_id", "item_id", "ts").distinct()
+        rejected = rejected.join(known, ["user_id", "item_id", "ts"], "left_anti")
+    rejected.write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch_id}")
+    ratings_log.write_batch(valid, table, batch_id)
     return current_table(spark, table)
 
 

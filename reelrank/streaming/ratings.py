@@ -1,10 +1,9 @@
 """Structured Streaming over rating deliveries.
 
 Every job reads deliveries with a declared schema from a landing path (a
-folder or glob of Parquet files, taken in arrival order) and keeps its
+folder or glob of Parquet files, in any order) and keeps its
 progress in a checkpoint folder under the shared checkpoint root, so a stopped
-job resumes where it left off.  Sinks are exactly-once: the file sink commits
-through its own log, and every ``foreachBatch`` writer keys its output by the
+job resumes where it left off. Results are exactly-once: every ``foreachBatch`` writer keys its output by the
 batch id and overwrites it, so a batch replayed after a failure rewrites the
 same rows instead of adding them again.
 
@@ -31,11 +30,10 @@ from reelrank.operators.ratings import (
     with_membership_flags,
 )
 from reelrank.session import fresh_path
-from reelrank.sources import ratings_log
+from reelrank.sources import ratings_log, versioned
 from reelrank.sources.tables import FILM_RATINGS, read_films, read_members
 
 LATE_AFTER = "48 hours"
-DEDUP_WATERMARK = "2 days"
 EVENT_KEY = ["user_id", "item_id", "ts"]
 
 
@@ -44,7 +42,7 @@ def utc_day(ts: str) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.col(ts) / 86400).cast("int"))
 
 
-def deliveries_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def deliveries_stream(spark: SparkSession, landing: str, files_per_batch: int = 200) -> DataFrame:
     """Rating deliveries as a stream, one or more landed files per micro-batch."""
     return (
         spark.readStream.schema(FILM_RATINGS)
@@ -58,6 +56,11 @@ def landing_of(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/film_ratings*.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = versioned.filesystem(spark, path)
+    return fs.exists(root)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -116,26 +119,54 @@ def rating_stream_upsert(spark: SparkSession, data_dir: str, work: str | None =
 # -- de-duplication ---------------------------------------------------------
 
 
-def dedup_events(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Each rating event once.  Copies are identical, received_at included, so
-    it is part of the key and lets the watermark retire old keys from state."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates(EVENT_KEY + ["received_at"])
+def _new_events(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
+    """The batch's rating events that no earlier batch holds, written to ``<out>/log/batch=<id>``.
+
+    Copies of an event share ``received_at``, so only stored events of the 30-day periods in which
+    the batch's rows were received are looked through.  This needs no order of arrival
+    and no state.  A batch replayed after a failure ignores its own first attempt.
+    """
+    spark = batch.sparkSession
+    period = F.floor(F.unix_seconds("received_at") / (86400 * 30)).cast("int")
+    events = batch.dropDuplicates(EVENT_KEY).withColumn("period", period)
+    before = [b for b in ratings_log.committed_batches(spark, out) if b < batch_id]
+    if before:
+        periods = [r[0] for r in events.select("period").distinct().collect()]  # one value for each 30 days
+        stored = _stored_events(spark, out, before).where(F.col("period").isin(periods))
+        events = events.join(stored.select(*EVENT_KEY), EVENT_KEY, "left_anti")
+    path = f"{out}/log/batch={batch_id}"
+    events.select(*ratings_log.COLUMNS, "period").repartition("period").write.mode("overwrite").partitionBy("period").parquet(path)
+    return _stored_events(spark, out, [batch_id]).select(*ratings_log.COLUMNS)
+
+
+def _stored_events(spark: SparkSession, out: str, batches: list[int]) -> DataFrame:
+    schema = f"{ratings_log.LOG_SCHEMA}, period int"
+    return spark.read.schema(schema).option("basePath", f"{out}/log").parquet(*[f"{out}/log/batch={b}" for b in batches])
+
+
+def start_dedup(stream: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Store each rating event of the stream once (see ``read_events``)."""
+    return (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: _new_events(batch, batch_id, out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def read_events(spark: SparkSession, out: str) -> DataFrame:
+    """All events stored so far."""
+    batches = ratings_log.committed_batches(spark, out)
+    if not batches:
+        return spark.createDataFrame([], FILM_RATINGS)
+    return _stored_events(spark, out, batches).select(*ratings_log.COLUMNS)
 
 
 def rating_stream_dedup(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Streaming de-duplication of repeated deliveries; each event emitted once."""
+    """Streaming de-duplication of repeated deliveries; each event stored once."""
     base = work or fresh_path(spark, "rating_dedup")
-    query = (
-        dedup_events(deliveries_stream(spark, landing_of(data_dir)))
-        .writeStream.format("parquet")
-        .option("path", f"{base}/events")
-        .option("checkpointLocation", f"{base}/_checkpoint")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.schema(FILM_RATINGS).parquet(f"{base}/events")
+    _run(start_dedup(deliveries_stream(spark, landing_of(data_dir)), base, f"{base}/_checkpoint", {"availableNow": True}))
+    return read_events(spark, base)
 
 
 # -- daily counts by event time ----------------------------------------------
@@ -148,10 +179,9 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, trigger: di
     batch's partial aggregates go to ``<out>/partials/batch=<id>``; the daily
     table is their sum.
     """
-    ranged = dedup_events(stream.where(rating_in_range()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("rated_at", F.timestamp_seconds("ts")).persist()
+        batch = _new_events(batch, batch_id, f"{out}/events").withColumn("rated_at", F.timestamp_seconds("ts")).persist()
         late = F.col("received_at") > F.col("rated_at") + F.expr(f"INTERVAL {LATE_AFTER}")
         batch.where(late).drop("rated_at").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
         (
@@ -164,7 +194,7 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, trigger: di
         batch.unpersist()
 
     return (
-        ranged.writeStream.foreachBatch(write)
+        stream.where(rating_in_range()).writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -173,10 +203,9 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, trigger: di
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     schema = "item_id bigint, day date, n bigint, s double, batch int"
-    try:
-        parts = spark.read.schema(schema).parquet(f"{out}/partials")
-    except Exception:
+    if not _exists(spark, f"{out}/partials"):
         return spark.createDataFrame([], "item_id bigint, day date, n_ratings bigint, mean_rating double")
+    parts = spark.read.schema(schema).parquet(f"{out}/partials")
     return parts.groupBy("item_id", "day").agg(
         F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating")
     )
@@ -304,10 +333,9 @@ def start_film_stats(
 
 def read_film_stats(spark: SparkSession, out: str) -> DataFrame:
     schema = "item_id bigint, d_n bigint, d_sum double, batch int"
-    try:
-        parts = spark.read.schema(schema).parquet(f"{out}/deltas")
-    except Exception:
+    if not _exists(spark, f"{out}/deltas"):
         return spark.createDataFrame([], "item_id bigint, n_ratings bigint, mean_rating double")
+    parts = spark.read.schema(schema).parquet(f"{out}/deltas")
     agg = parts.groupBy("item_id").agg(F.sum("d_n").alias("n_ratings"), F.sum("d_sum").alias("_s"))
     return agg.where(F.col("n_ratings") > 0).select(
         "item_id", "n_ratings", (F.col("_s") / F.col("n_ratings")).alias("mean_rating")

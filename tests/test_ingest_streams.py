@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.plans import ingest, sketches
 from reelrank.plans.common import current_ratings_of, load_sql
@@ -128,14 +129,7 @@ def test_dedup_and_daily_counts_survive_restart(spark):
     for path, part in chunks:
         pq.write_table(part, path)
         source = streams.deliveries_stream(spark, f"{landing}/film_ratings_*.parquet")
-        q1 = (
-            streams.dedup_events(source)
-            .writeStream.format("parquet")
-            .option("path", f"{work}/events")
-            .option("checkpointLocation", f"{work}/ck_events")
-            .trigger(availableNow=True)
-            .start()
-        )
+        q1 = streams.start_dedup(source, f"{work}/events", f"{work}/ck_events", {"availableNow": True})
         q1.awaitTermination()
         q2 = streams.start_daily_counts(
             streams.deliveries_stream(spark, f"{landing}/film_ratings_*.parquet"),
@@ -144,12 +138,49 @@ def test_dedup_and_daily_counts_survive_restart(spark):
             {"availableNow": True},
         )
         q2.awaitTermination()
-    events = spark.read.schema(read_film_ratings(spark, folder).schema).parquet(f"{work}/events")
+    events = streams.read_events(spark, f"{work}/events")
     con = duck(folder)
     assert_same(events, con, load_sql("rating_stream_dedup"))
     assert_same(streams.read_daily_counts(spark, f"{work}/daily"), con, load_sql("rating_stream_daily_counts"))
 
 
+def test_streams_take_files_in_any_order(spark):
+    """Files that hold ratings spread over the whole time lose none of them, whatever the batches."""
+    folder = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="run-")
+    read_film_ratings(spark, folder).repartition(4, "user_id").write.parquet(f"{landing}/film_ratings.parquet")
+    con = duck(folder)
+    for files in (1, 3):
+        work = tempfile.mkdtemp(prefix="run-")
+        for start, name in ((streams.start_dedup, "events"), (streams.start_daily_counts, "daily")):
+            source = streams.deliveries_stream(spark, f"{landing}/film_ratings*.parquet", files)
+            start(source, f"{work}/{name}", f"{work}/ck_{name}", {"availableNow": True}).awaitTermination()
+        assert_same(streams.read_events(spark, f"{work}/events"), con, load_sql("rating_stream_dedup"))
+        assert_same(streams.read_daily_counts(spark, f"{work}/daily"), con, load_sql("rating_stream_daily_counts"))
+
+
+def test_replayed_batch_stores_events_once(spark):
+    """A batch that stopped after writing its events is written again with the same result."""
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="run-")
+    deliveries = read_film_ratings(spark, folder)
+    for batch_id in (0, 1, 1):
+        streams._new_events(deliveries.where(F.col("user_id") % 3 <= batch_id), batch_id, work)
+    want = deliveries.where(F.col("user_id") % 3 <= 1).distinct()
+    assert rows_of_spark(streams.read_events(spark, work)) == rows_of_spark(want)
+
+
+def test_repeated_load_adds_no_rows(spark):
+    folder = data_dir("odd")
+    table = tempfile.mkdtemp(prefix="run-") + "/current"
+    inputs = read_film_ratings(spark, folder), read_members(spark, folder), read_films(spark, folder)
+    counts = []
+    for _ in range(2):
+        loaders.merge_ratings(*inputs, table)
+        counts.append([spark.read.parquet(f"{table}/{part}").count() for part in ("log", "_quarantine")])
+    assert counts[0] == counts[1]
+
+
 def test_uncommitted_log_batch_is_ignored(spark):
     folder = data_dir("odd")
     deliveries = read_film_ratings(spark, folder)
