@@ -24,20 +24,23 @@ DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def page_fields(line: str | Column = "line") -> Column:
     """Split on tabs (keeping empty trailing fields) and delete every '"'."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.transform(F.split(c, "\t", -1), lambda f: F.translate(f, '"', ""))
+    return F.split(F.translate(c, '"', ""), "\t", -1)
 
 
 def raw_measures(fields: Column) -> Column:
     return F.slice(fields, FIRST_MEASURE_FIELD + 1, N_MEASURES)
 
 
-def rejection_reason(fields: Column) -> Column:
-    """Null for an acceptable line, else the first reason it fails."""
+def rejection_reason(fields: Column, labelled: bool = True) -> Column:
+    """Null for an acceptable line, else the first reason it fails.
+
+    The label of a page that isn't ``labelled`` yet may hold anything.
+    """
     label = F.element_at(fields, LABEL_FIELD + 1)
     measures_ok = F.forall(raw_measures(fields), lambda x: (x == "?") | x.rlike(DECIMAL))
     return (
         F.when(F.size(fields) != N_FIELDS, F.lit("wrong field count"))
-        .when(~label.isin("0", "1"), F.lit("label not 0 or 1"))
+        .when(F.lit(labelled) & ~label.isin("0", "1"), F.lit("label not 0 or 1"))
         .when(~measures_ok, F.lit("measure not a number"))
     )
 

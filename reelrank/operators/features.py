@@ -17,17 +17,17 @@ from reelrank.functions import pages as P
 from reelrank.operators.indexing import with_position
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, labelled: bool = True) -> DataFrame:
     """line_id, the cleaned fields and a rejection reason (null when accepted)."""
     fields = P.page_fields("line")
     return lines.select("line_id", "line", fields.alias("fields")).withColumn(
-        "reason", P.rejection_reason(F.col("fields"))
+        "reason", P.rejection_reason(F.col("fields"), labelled)
     )
 
 
-def page_examples(lines: DataFrame) -> DataFrame:
+def page_examples(lines: DataFrame, labelled: bool = True) -> DataFrame:
     """Accepted lines as line_id, url, category, features (22 doubles), label."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
+    parsed = parse_lines(lines, labelled).where(F.col("reason").isNull())
     f = F.col("fields")
     return parsed.select(
         "line_id",
@@ -38,9 +38,9 @@ def page_examples(lines: DataFrame) -> DataFrame:
     )
 
 
-def page_quarantine(lines: DataFrame) -> DataFrame:
+def page_quarantine(lines: DataFrame, labelled: bool = True) -> DataFrame:
     """Rejected lines (the header among them) with line_id, line and reason."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select(
+    return parse_lines(lines, labelled).where(F.col("reason").isNotNull()).select(
         "line_id", "line", "reason"
     )
 

@@ -10,10 +10,13 @@ member x film pair table unless the full ranking is itself the output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import cosine, dot, to_doubles
@@ -33,6 +36,16 @@ class Factors:
     users: DataFrame  # user_id, features
     items: DataFrame  # item_id, features
 
+    def save(self, path: str) -> None:
+        """Write both tables under ``path``, replacing a model saved there before."""
+        self.users.write.mode("overwrite").parquet(f"{path}/users")
+        self.items.write.mode("overwrite").parquet(f"{path}/items")
+
+
+def load_factors(spark: SparkSession, path: str) -> Factors:
+    """A model written by ``Factors.save``."""
+    return Factors(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
+
 
 def _id_dictionary(ids: DataFrame, column: str) -> DataFrame:
     """Dense 0-based int ids for ALS, which only takes 32-bit ids."""
@@ -110,6 +123,40 @@ def factor_rows(factors: Factors) -> DataFrame:
     )
 
 
+def newcomer_factors(ratings: DataFrame, items: DataFrame, reg: float = REG) -> DataFrame:
+    """Vectors of members that a trained model lacks, from their ratings of its films.
+
+    A member's u minimises ``sum((r - u.v)^2) + reg * n * |u|^2`` over their n ratings r of
+    films with a vector v, the same step as in training.  Members without such a rating get
+    no row.  Rows arrive sorted by member and are summed as they pass, so a member with very
+    many ratings takes no more memory than any other.
+    """
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        member, n, squares, target = None, 0, None, None
+
+        def solved() -> tuple[int, np.ndarray]:
+            return member, np.linalg.solve(squares + reg * n * np.eye(len(target)), target)
+
+        for batch in batches:
+            ids, stars, vectors = batch["user_id"].to_numpy(), batch["rating"].to_numpy(), np.stack(batch["features"])
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            done = []
+            for start, end in zip(starts, np.append(starts[1:], len(ids))):
+                if ids[start] != member:
+                    if n:
+                        done.append(solved())
+                    member, n, squares, target = ids[start], 0, 0.0, 0.0
+                own = vectors[start:end]
+                n, squares, target = n + len(own), squares + own.T @ own, target + own.T @ stars[start:end]
+            yield pd.DataFrame(done, columns=["user_id", "features"])
+        if n:
+            yield pd.DataFrame([solved()], columns=["user_id", "features"])
+
+    rated = ratings.select("user_id", "item_id", "rating").join(items, "item_id").select("user_id", "rating", "features")
+    return rated.repartition("user_id").sortWithinPartitions("user_id").mapInPandas(solve, "user_id long, features array<double>")
+
+
 def predict_pairs(pairs: DataFrame, factors: Factors) -> DataFrame:
     """Add ``prediction`` = user factors . item factors; pairs without factors drop out."""
     u = factors.users.select("user_id", F.col("features").alias("_u"))
@@ -171,8 +218,10 @@ def rank_all_items(factors: Factors) -> DataFrame:
 
 def recommend_for_user(factors: Factors, user_id: int, n: int) -> DataFrame:
     """Top ``n`` films for one member, rated films included: rank, item_id, score."""
-    one = factors.users.where(F.col("user_id") == F.lit(user_id))
-    return top_k_for_users(Factors(one, factors.items), n).select("rank", "item_id", "score")
+    member = factors.users.where(F.col("user_id") == F.lit(user_id)).select(F.col("features").alias("_u"))
+    scored = factors.items.crossJoin(F.broadcast(member)).select("item_id", dot("_u", "features").alias("score"))
+    best = [F.desc("score"), F.asc("item_id")]
+    return scored.orderBy(*best).limit(n).select(F.row_number().over(Window.orderBy(*best)).alias("rank"), "item_id", "score")
 
 
 def factor_lookup(item_factors: DataFrame, item_id: int) -> DataFrame:

@@ -8,6 +8,7 @@ ten logistic gradient steps from zero, predict 1 when w.x > 0.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ class PageClassifier:
         self.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
         classify.weights_frame(spark, self.weights).write.mode("overwrite").parquet(f"{path}/weights")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PageClassifier:
+        """A classifier written by ``save``; its weights are as many as its features."""
+        weights = spark.read.parquet(f"{path}/weights").orderBy("idx").collect()
+        categories, scaler = (spark.read.parquet(f"{path}/{name}") for name in ("categories", "scaler"))
+        return cls(categories, scaler, [row.weight for row in weights])
+
 
 def fit_page_classifier(examples: DataFrame) -> PageClassifier:
     """Fit category index, scaler and ten logistic steps on ``examples``."""
@@ -165,21 +173,22 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PR and ROC areas of logistic, SVM and naive Bayes 0/1 predictions."""
+    """PR and ROC areas of logistic, SVM, naive Bayes and decision-tree 0/1 predictions."""
     ex = examples_of(spark, data_dir).cache()
     w_logistic, w_svm = classify.gradient_descent_many(ex, ["logistic", "hinge"])
     logistic = classify.linear_predictions(ex, w_logistic)
     svm = classify.linear_predictions(ex, w_svm)
     clipped = features.clip_negative(ex)
     nb = classify.naive_bayes_predictions(clipped, classify.naive_bayes(clipped))
+    _, tree = classify.decision_tree(ex)
     rows = []
-    for name, scored in (("logistic", logistic), ("svm", svm), ("naive_bayes", nb)):
+    for name, scored in (("logistic", logistic), ("svm", svm), ("naive_bayes", nb), ("decision_tree", tree)):
         rows.append(
             metrics.binary_areas(scored, "prediction", "label").select(
                 F.lit(name).alias("model"), "area_under_pr", "area_under_roc"
             )
         )
-    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+    return reduce(DataFrame.unionByName, rows)
 
 
 def scaled_logistic_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -211,14 +220,21 @@ def page_classifier_cv(spark: SparkSession, data_dir: str, n_folds: int = N_FOLD
     return crossval.fold_accuracy(numbered, n_folds)
 
 
-def classifier_comparison_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classifier comparison plus the depth-5 entropy tree's row.
+def score_new_pages(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Fit and save the classifier on the first four fifths of the lines, then load it and label the rest.
 
-    The tree's 0/1 training predictions are scored like the other models'.
+    The new pages' own labels are not read.  Writes ``<out>/model``, ``<out>/quarantine``
+    (new lines that can't be scored, with the reason) and ``<out>/scores``, and returns the scores.
     """
-    ex = examples_of(spark, data_dir).cache()
-    _, tree = classify.decision_tree(ex)
-    tree_row = metrics.binary_areas(tree, "prediction", "label").select(
-        F.lit("decision_tree").alias("model"), "area_under_pr", "area_under_roc"
-    )
-    return classifier_comparison(spark, data_dir).unionByName(tree_row)
+    out = out_path or fresh_path(spark, "scored_pages")
+    lines = with_position(read_page_lines(spark, data_dir), ["line_id"], "_place")
+    is_history = (F.col("_place") + 1) * 5 <= lines.count() * 4
+    history = features.page_examples(lines.where(is_history)).cache()
+    fit_page_classifier(history).save(f"{out}/model")
+    history.unpersist()
+
+    new = lines.where(~is_history)
+    features.page_quarantine(new, labelled=False).write.mode("overwrite").parquet(f"{out}/quarantine")
+    scored = PageClassifier.load(spark, f"{out}/model").predict(features.page_examples(new, labelled=False))
+    scored.select("line_id", "url", "margin", "prediction").write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")

@@ -15,6 +15,8 @@ from reelrank.sources.tables import read_films, read_members
 TOP_N = 10
 DEFAULT_USER = 789
 DEFAULT_ITEM = 567
+RANKS = (10, 50)
+REGULARIZATIONS = (0.01, 0.1, 1.0)
 
 
 def kfold_split(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -181,10 +183,76 @@ def recommender_run(spark: SparkSession, data_dir: str, out_path: str | None = N
     return spark.read.parquet(f"{out}/metrics")
 
 
-def recommend_for_member(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER) -> DataFrame:
-    """Which ten films should this member see?  ALS on current ratings, with titles."""
-    factors = _train(current_ratings_of(spark, data_dir))
+def recommend_for_member(
+    spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER, model_path: str | None = None
+) -> DataFrame:
+    """Which ten films should this member see, with titles?
+
+    Uses the factors saved under ``model_path``, or else trains on the current ratings.
+    """
+    factors = recommend.load_factors(spark, model_path) if model_path else _train(current_ratings_of(spark, data_dir))
     recs = recommend.recommend_for_user(factors, user_id, TOP_N)
     return profile.attach_titles(recs, read_films(spark, data_dir)).select(
         "rank", "item_id", "title", "score"
     )
+
+
+def recommend_unseen(current: DataFrame, films: DataFrame, factors: recommend.Factors, n: int = TOP_N) -> DataFrame:
+    """Each member's ``n`` best films that they haven't rated, from a trained model.
+
+    Members whom the model lacks get a vector from their current ratings and are marked as
+    newcomers; those who rated none of the model's films get no rows.
+    """
+    later = current.join(factors.users, "user_id", "left_anti")
+    newcomers = recommend.newcomer_factors(later, factors.items).checkpoint()
+    everyone = recommend.Factors(factors.users.unionByName(newcomers), factors.items)
+    top = recommend.top_k_for_users(everyone, n, exclude=current.select("user_id", "item_id"))
+    new = newcomers.select("user_id", F.lit(True).alias("newcomer"))
+    return profile.attach_titles(top.join(new, "user_id", "left"), films).select(
+        "user_id", "rank", "item_id", "score", "title", F.coalesce("newcomer", F.lit(False)).alias("newcomer")
+    )
+
+
+def recommend_from_saved_model(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Train on the earlier four fifths of the ratings and save; later load and recommend to everyone.
+
+    Writes ``<out>/model`` and ``<out>/recommendations`` and returns the latter.
+    """
+    out = out_path or fresh_path(spark, "saved_model")
+    current = splits.with_test_fold(current_ratings_of(spark, data_dir)).checkpoint()
+    _train(current.where(F.col("test_fold") < splits.K_FOLDS)).save(f"{out}/model")
+    recs = recommend_unseen(current, read_films(spark, data_dir), recommend.load_factors(spark, f"{out}/model"))
+    recs.write.mode("overwrite").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
+def tune_recommender(spark: SparkSession, data_dir: str, out_path: str | None = None, parallelism: int = 3) -> DataFrame:
+    """Choose rank and regularization by the error on the latest fifth of the ratings.
+
+    Every setting is trained on the earlier ratings and scored on the later ones whose member
+    and film it knows, beside the error of always predicting the mean training rating.  The
+    best setting is trained on all ratings and saved as ``<out>/model``.  ``parallelism``
+    settings train at a time.
+    """
+    out = out_path or fresh_path(spark, "tuned_model")
+    current = splits.with_test_fold(current_ratings_of(spark, data_dir)).checkpoint()
+    train = current.where(F.col("test_fold") < splits.K_FOLDS).select("user_id", "item_id", "rating")
+    test = current.where(F.col("test_fold") == splits.K_FOLDS).select("user_id", "item_id", "rating")
+    mean = train.agg(F.avg("rating")).first()[0]
+
+    def error(setting: tuple[int, float]) -> tuple:
+        rank, reg = setting
+        scored = recommend.predict_pairs(test, recommend.als_factors(train, rank=rank, reg=reg))
+        n, rmse, baseline = scored.agg(
+            F.count("*"),
+            F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)),
+            F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)),
+        ).first()
+        return rank, reg, n, rmse, baseline
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(error, [(rank, reg) for rank in RANKS for reg in REGULARIZATIONS]))
+    best = min(rows, key=lambda r: (float("inf") if r[3] is None else r[3], r[0], r[1]))
+    recommend.als_factors(current.select("user_id", "item_id", "rating"), rank=best[0], reg=best[1]).save(f"{out}/model")
+    schema = "rank int, reg_param double, n_scored long, rmse double, baseline_rmse double, chosen boolean"
+    return spark.createDataFrame([(*r, r is best) for r in rows], schema)

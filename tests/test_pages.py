@@ -21,7 +21,6 @@ JOBS = {
     "area_under_roc": pages.area_under_roc,
     "area_under_pr": pages.area_under_pr,
     "linear_svm": pages.linear_svm,
-    "classifier_comparison": pages.classifier_comparison,
     "scaled_logistic_report": pages.scaled_logistic_report,
 }
 
@@ -45,12 +44,12 @@ def test_decision_tree_invariants(spark):
     assert correct >= max(positives, n_examples - positives)
 
 
-def test_comparison_with_tree(spark):
-    folder = data_dir("sf0.01")
-    rows = {r.model: r for r in pages.classifier_comparison_with_tree(spark, folder).collect()}
-    base = {r.model: r for r in pages.classifier_comparison(spark, folder).collect()}
-    assert set(rows) == set(base) | {"decision_tree"}
-    for name, r in base.items():
-        assert rows[name] == r
-    tree = rows["decision_tree"]
-    assert 0.0 <= tree.area_under_pr <= 1.0 and 0.0 <= tree.area_under_roc <= 1.0
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_comparison(spark, scale):
+    """SQL states the rows of all models but the tree."""
+    folder = data_dir(scale)
+    found = pages.classifier_comparison(spark, folder).cache()
+    assert_same(found.where("model <> 'decision_tree'"), duck(folder), load_sql("classifier_comparison"))
+    (tree,) = found.where("model = 'decision_tree'").collect()
+    examples = [r.label for r in pages.examples_of(spark, folder).select("label").collect()]
+    assert 0.5 <= tree.area_under_roc <= 1.0 and sum(examples) / len(examples) <= tree.area_under_pr <= 1.0
