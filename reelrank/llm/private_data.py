@@ -22,12 +22,11 @@ from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from string import ascii_lowercase, ascii_uppercase, digits
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.words import find_words, read_documents, slices
+from reelrank.llm.words import read_documents, slices
 
 KEY = b"set your own secret"  # a default for trials: whoever knows the key can turn surrogates back
 
@@ -45,7 +44,6 @@ _SYLLABLES = {
     "cyrillic": [a + b for a in "бвгдзклмнпрстфх" for b in "аеиоу"],
 }
 _KNOWN = {name: group for group, names in GIVEN.items() for name in names}
-_NAME_HASHES = np.sort(find_words(pa.array([" ".join([*_KNOWN, *HONORIFICS, *(f"{h}." for h in HONORIFICS)])]), lower=False).hashes)
 _FAMILY = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
 NAME = re.compile(
     rf"(?<!\w)(?:(?:{'|'.join(HONORIFICS)})\.? +(?P<only>(?:(?:{'|'.join(_KNOWN)}) +)?{_FAMILY})|(?P<full>(?:{'|'.join(_KNOWN)}) +{_FAMILY}))(?!\w)"
@@ -166,7 +164,7 @@ class Surrogates:
         return own[kind](value) if kind in own else self.rewrite(value, kind)
 
 
-def find(text: str, may_name: bool = True) -> list[tuple[int, int, str]]:
+def find(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all personal data in ``text``, in order and without overlaps."""
     found = []
     if "@" in text or re.search(r"\d|[:=]", text):
@@ -174,8 +172,7 @@ def find(text: str, may_name: bool = True) -> list[tuple[int, int, str]]:
             kind = m.lastgroup
             if kind != "card" or 13 <= sum(map(str.isdigit, m[0])) <= 19 and passes_luhn(m[0]):
                 found.append((*m.span(kind), kind))
-    if may_name:
-        found += [(*m.span(m.lastgroup), "name") for m in NAME.finditer(text)]
+    found += [(*m.span(m.lastgroup), "name") for m in NAME.finditer(text)]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found):
         if end > start and (not out or start >= out[-1][1]):
@@ -183,23 +180,15 @@ def find(text: str, may_name: bool = True) -> list[tuple[int, int, str]]:
     return out
 
 
-def _may_name(texts: pa.Array) -> np.ndarray:
-    """Whether each text has a word that a name can begin with."""
-    words = find_words(texts, lower=False)
-    at = np.minimum(np.searchsorted(_NAME_HASHES, words.hashes), len(_NAME_HASHES) - 1)
-    return np.bincount(words.texts()[_NAME_HASHES[at] == words.hashes], minlength=len(texts)) > 0
-
-
 def family_names(docs: DataFrame, column: str = "text") -> DataFrame:
     """The distinct family names found in the corpus, in lower case."""
 
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column):
-            texts = part.column(column)
-            for i in np.flatnonzero(_may_name(texts)):
-                text = texts[int(i)].as_py()
-                found = {w.casefold() for a, b, kind in find(text) if kind == "name" for w in text[a:b].split() if w not in _KNOWN}
-                yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["name"])
+            found = set()
+            for text in filter(None, part.column(column).to_pylist()):
+                found |= {w.casefold() for a, b, kind in find(text) if kind == "name" for w in text[a:b].split() if w not in _KNOWN}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["name"])
 
     return docs.select(column).mapInArrow(names, "name string").distinct()
 
@@ -230,8 +219,8 @@ def replace_private_data(docs: DataFrame, key: bytes, column: str = "text") -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column):
             texts, kinds = part.column(column).to_pylist(), []
-            for row, (text, may_name) in enumerate(zip(texts, _may_name(part.column(column)))):
-                found = find(text, may_name) if text else []
+            for row, text in enumerate(texts):
+                found = find(text) if text else []
                 kinds.append([kind for _, _, kind in found])
                 if found:
                     pieces, at = [], 0

@@ -163,6 +163,15 @@ def test_surrogates(spark):
         assert len(pairs) == len(real) == len(replaced) and not real & replaced
 
 
+def test_names_beside_punctuation(spark):
+    # Made-up people.
+    texts = ['"John Smithson" called', "(Mr. Smithson)", "name:John Smithson", "Jean-Pierre Smithson", "«Анна Smithson»"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert [r.name for r in private_data.family_names(docs.where("doc_id = 1")).collect()] == ["smithson"]
+    for r in private_data.replace_private_data(docs, b"made-up key").collect():
+        assert r.private_data == ["name"] and "Smithson" not in r.text
+
+
 def test_planted_benchmark_items(spark):
     rng = random.Random(9)
     items = [(i, f"{words(rng, 25, 5000)}? {words(rng, 6, 5000)}.") for i in range(30)]
