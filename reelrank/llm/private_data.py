@@ -2,13 +2,17 @@
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment cards (by issuer
 digit and check digit), US social security numbers, access keys, values given for
-passwords and tokens, and names of people after an honorific or a known given name.
+passwords and tokens, and names of people after an honorific or a known given name,
+with initials and all family names.  Each part of a name found is also replaced where it
+stands alone in the same text, before or after.  A capitalised word right after a family
+name counts as one more, unless it is an ordinary word: a common first word of sentences,
+or one that the text also writes in lower case.
 
 A surrogate depends only on the secret key and the value, so a value gets the same
 surrogate in every document.  Digits, letters and known given names go through keyed
 permutations of all values of their form, which never meet and never leave a value as
 it is.  Given names keep their gender and script.  Family names become syllables in
-their script; all family names of the corpus are checked, and the number of syllables
+their script; all family names found in the corpus are checked, and the number of syllables
 grows until no two share a surrogate and none is another's real name.
 
 A null text stays null, and a text without personal data stays as it is.  Overlapping
@@ -43,11 +47,24 @@ _SYLLABLES = {
     "latin": [a + b for a in "bdfghklmnprstvwz" for b in "aeiou"],
     "cyrillic": [a + b for a in "бвгдзклмнпрстфх" for b in "аеиоу"],
 }
+_CYRILLIC = "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"
 _KNOWN = {name: group for group, names in GIVEN.items() for name in names}
-_FAMILY = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
-NAME = re.compile(
-    rf"(?<!\w)(?:(?:{'|'.join(HONORIFICS)})\.? +(?P<only>(?:(?:{'|'.join(_KNOWN)}) +)?{_FAMILY})|(?P<full>(?:{'|'.join(_KNOWN)}) +{_FAMILY}))(?!\w)"
+# Words that often begin a sentence: capitalised, but not one more family name.
+ORDINARY = set(
+    "The A An And But Or If In On At To Of For From By With As So It He She They We You I His Her Their Our My This That These Those There Then When Where Who What Why How "
+    "Not No Yes Is Are Was Were Has Had Have After Before Der Die Das Ein Eine Und Aber Er Sie Es Wir Ihr Ich Im Am Auf Mit Von Zu Als Wenn Le La Les Un Une Et Mais Il Elle "
+    "Ils Elles Nous Vous Je Dans En Au El Los Las Una Y Pero De Con Se Su И В На Но Он Она Они Мы Вы Я Это Не Что С По".split()
 )
+# Small words within names; they stay.
+PARTICLES = "de del la las los da do dos das di du le van von der den ter zu y e".split()
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x530)) if c.isupper())}]"
+_TITLE = rf"(?:{'|'.join(HONORIFICS)})"
+_GIVEN = rf"(?:{_CAPITAL}[^\W\d_]+-)?(?:{'|'.join(_KNOWN)})(?:-{_CAPITAL}[^\W\d_]+)?"
+_BETWEEN = rf"(?:{_CAPITAL}\. *|(?:{_CAPITAL}|{_GIVEN}|{'|'.join(PARTICLES)}) +)*"
+_FAMILY = rf"(?!{_TITLE}(?!\w))(?:{_CAPITAL}['’])?[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:-[^\W\d_]+)*"
+NAME = re.compile(rf"(?<!\w)(?:(?:{_TITLE}\.? +){{1,4}}(?P<only>{_BETWEEN}{_FAMILY})|(?P<full>{_GIVEN} +{_BETWEEN}{_FAMILY}))(?!\w)")
+MORE = re.compile(rf" +{_BETWEEN}(?P<family>(?={_CAPITAL}){_FAMILY})(?!\w)")
+PART = re.compile(rf"(?<!\w)(?:{_CAPITAL}['’])?[^\W\d_]+(?!\w)")
 OTHERS = re.compile(
     r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}(?!\w))"
     r"|(?P<key>(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w))"
@@ -67,6 +84,11 @@ def passes_luhn(number: str) -> bool:
     return total % 10 == 0
 
 
+def as_given(word: str) -> str | None:
+    """The known given name that a word is, also in capitals."""
+    return next((w for w in (word, word.capitalize() if word.isupper() else word) if w in _KNOWN), None)
+
+
 class Surrogates:
     """Keyed replacements for found values."""
 
@@ -149,21 +171,51 @@ class Surrogates:
             out += syllables[at]
         return out.upper() if name.isupper() else out.capitalize()
 
+    def initial(self, letter: str) -> str:
+        letters = _CYRILLIC if re.match("[А-яЁё]", letter) else ascii_uppercase
+        at = letters.find(letter)
+        return letters[self.move(at, len(letters), "initial") if at >= 0 else self._number("initial", letter) % len(letters)]
+
     def name(self, value: str) -> str:
-        out = []
-        for word in re.split("( +)", value):
-            if word in _KNOWN:
-                pool = GIVEN[_KNOWN[word]]
-                out.append(pool[self.move(pool.index(word), len(pool), "given")])
-            else:
-                out.append(self.family(word) if word.strip() else word)
-        return "".join(out)
+        """A surrogate for each part of a name, the same wherever the part stands."""
+
+        def part(m: re.Match) -> str:
+            word = m[0]
+            if word in PARTICLES:
+                return word
+            if len(word) == 1:
+                return self.initial(word)
+            if (known := as_given(word)) is None:
+                return self.family(word)
+            pool = GIVEN[_KNOWN[known]]
+            new = pool[self.move(pool.index(known), len(pool), "given")]
+            return new.upper() if word.isupper() else new
+
+        return PART.sub(part, value)
 
     def replace(self, kind: str, value: str) -> str:
         own = {"email": self.email, "key": self.access_key, "card": self.card, "ip": self.ip, "phone": self.phone, "name": self.name}
         return own[kind](value) if kind in own else self.rewrite(value, kind)
 
 
+def find_names(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each name that follows an honorific or begins with a known given name."""
+    at, written = 0, None
+    while m := NAME.search(text, at):
+        start, at = m.span(m.lastgroup)
+        written = set(text.split()) if written is None else written
+        while (more := MORE.match(text, at)) and not NAME.match(text, at + len(more[0]) - len(more[0].lstrip())):
+            if more["family"] in ORDINARY or more["family"].lower() in written:
+                break
+            at = more.end()
+        yield start, at
+
+
+def name_parts(name: str) -> set[str]:
+    """Given and family names in a name, without initials and small words."""
+    return {w for w in PART.findall(name) if len(w) > 1 and w not in PARTICLES}
+
+
 def find(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of all personal data in ``text``, in order and without overlaps."""
     found = []
@@ -172,12 +224,17 @@ def find(text: str) -> list[tuple[int, int, str]]:
             kind = m.lastgroup
             if kind != "card" or 13 <= sum(map(str.isdigit, m[0])) <= 19 and passes_luhn(m[0]):
                 found.append((*m.span(kind), kind))
-    found += [(*m.span(m.lastgroup), "name") for m in NAME.finditer(text)]
+    found += [(*span, "name") for span in find_names(text)]
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found):
         if end > start and (not out or start >= out[-1][1]):
             out.append((start, end, kind))
-    return out
+    parts = {w for start, end, kind in out if kind == "name" for w in name_parts(text[start:end])} - ORDINARY
+    if parts:
+        parts |= {w.upper() for w in parts}
+        gaps = zip([0, *(end for _, end, _ in out)], [*(start for start, _, _ in out), len(text)])
+        out += [(*m.span(), "name") for a, b in gaps for m in PART.finditer(text, a, b) if m[0] in parts]
+    return sorted(out)
 
 
 def family_names(docs: DataFrame, column: str = "text") -> DataFrame:
@@ -187,7 +244,7 @@ def family_names(docs: DataFrame, column: str = "text") -> DataFrame:
         for part in slices(batches, column):
             found = set()
             for text in filter(None, part.column(column).to_pylist()):
-                found |= {w.casefold() for a, b, kind in find(text) if kind == "name" for w in text[a:b].split() if w not in _KNOWN}
+                found |= {w.casefold() for a, b, kind in find(text) if kind == "name" for w in name_parts(text[a:b]) if as_given(w) is None}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["name"])
 
     return docs.select(column).mapInArrow(names, "name string").distinct()

@@ -172,6 +172,25 @@ def test_names_beside_punctuation(spark):
         assert r.private_data == ["name"] and "Smithson" not in r.text
 
 
+def test_whole_names_and_later_mentions():
+    # Made-up people.
+    makes = private_data.Surrogates(b"made-up key")
+
+    def names(text):
+        return [text[a:b] for a, b, _ in private_data.find(text)]
+
+    assert names("Dr. Maria Lopez came. Lopez said LOPEZ, and Maria's friend left.") == ["Maria Lopez", "Lopez", "LOPEZ", "Maria"]
+    assert names("Carlos Garcia Marquez <carlos.marquez@mail.example>") == ["Carlos Garcia Marquez", "carlos.marquez@mail.example"]
+    assert names("John A. Smith, Mr. J.R. Smith and Prof. Dr. Smith") == ["John A. Smith", "J.R. Smith", "Smith"]
+    assert names("Jean-Pierre Dupont; Maria de la Cruz; Mary O'Brien") == ["Jean-Pierre Dupont", "Maria de la Cruz", "Mary O'Brien"]
+    assert names("Mary Smith The end. The house") == ["Mary Smith"]
+    assert names("Mary Smith Mr. Jones John Doe") == ["Mary Smith", "Jones", "John Doe"]
+    assert names("Lopez and Maria were not introduced.") == []
+    new = makes.name("Carlos A. Garcia Marquez").split()
+    assert [makes.name(w) for w in ("Carlos", "Garcia", "Marquez")] == [new[0], *new[2:]]
+    assert makes.name("MARQUEZ") == new[3].upper() and new[1] != "A." and len(new[1]) == 2
+
+
 def test_planted_benchmark_items(spark):
     rng = random.Random(9)
     items = [(i, f"{words(rng, 25, 5000)}? {words(rng, 6, 5000)}.") for i in range(30)]
