@@ -11,8 +11,10 @@ compact, memory-mapped levels:
 A pair is looked up by a successor search within its context's followers.  Word
 probabilities under it are interpolated: ``(1 - g) * c(v, w) / c(v) + g * p(w)``, where
 ``g = BACKOFF * c(v) ** -FALL`` is the weight of the word's own probability.  Rounding is
-always down, so probabilities never sum to more than one.  The most frequent ``VOCABULARY``
-words have their own ``p(w)``; all others, seen or not, share what is left.
+always down, so probabilities never sum to more than one.  Every word seen has its own
+``p(w)``; unseen words share what is left.  All tasks know the most frequent ``VOCABULARY``
+words.  The others first go to the task that counts them, and from there on to their
+context's part with their probability.
 
 Tokens are words with A-Z folded, and one end for each text.  A null text is empty and
 has its end only.  Without training texts every word is unknown.  Equal texts have equal
@@ -114,7 +116,7 @@ class PairTrie:
 
 @dataclass
 class Vocabulary:
-    """The most frequent words with their counts and codes of their probabilities, and the corpus's totals."""
+    """The most frequent words with their counts and codes of their probabilities, the code of unseen words, and the corpus's totals."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -157,19 +159,19 @@ def count_words(training: DataFrame, shards: int) -> DataFrame:
 
 
 def choose_vocabulary(counts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """At most ``size`` words: all that occur more often than some number of times."""
+    """The end of texts, and at most ``size`` words: all that occur more often than some number of times."""
     steps = np.array([[r.n, r.words] for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()], np.int64).reshape(-1, 2)
     steps = steps[np.argsort(-steps[:, 0])]
     total, distinct = int(steps.prod(axis=1).sum()), int(steps[:, 1].sum())
     fit = np.cumsum(steps[:, 1]) <= size
     least = int(steps[fit, 0].min()) if fit.any() else 1 << 62
-    rows = counts.where(F.col("n") >= least).toPandas()
+    rows = counts.where((F.col("n") >= least) | (F.col("word") == int(END))).toPandas()
     words, n = rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
     order = np.argsort(words)
     words, n = words[order], n[order]
     once = int(steps[steps[:, 0] == 1, 1].sum())
-    left = 1 - (n - BACKOFF).sum() / total if total else 1.0
-    other = int(to_code(np.array([left / (distinct - len(words) + once + 1)]))[0])
+    left = BACKOFF * distinct / total if total else 1.0
+    other = int(to_code(np.array([left / (once + 1)]))[0])
     return Vocabulary(words, n, to_code((n - BACKOFF) / max(total, 1)), other, total, distinct)
 
 
@@ -220,24 +222,52 @@ def pair_scores(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     mask = np.uint64((1 << WORD_BITS) - 1)
 
+    def pairs(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's context, its document with a bit for learned ones, and its word."""
+        words, text = tokens(part)
+        before = np.concatenate(([START], words[:-1]))
+        before[1:][text[1:] != text[:-1]] = START
+        ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+        learned = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        return before, (ids << 1 | learned)[text], words
+
+    def weighed(words: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return (mix(words) & mask).view(np.int64) << 8 | codes
+
+    def part_of(before: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The part of the model that answers for each pair."""
+        spread = before.copy()
+        split = np.isin(before, frequent) | (before == START)
+        spread[split] = mix(before[split] ^ (places[split] >> 8).view(np.uint64))
+        return ((mix(spread) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, sender = shared.value, Sender(shards)
-        codes = np.append(own.codes, np.uint8(own.other)).astype(np.int64)
         for part in slices(batches):
-            words, text = tokens(part)
-            before = np.concatenate(([START], words[:-1]))
-            before[1:][text[1:] != text[:-1]] = START
-            ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            learned = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-            follower = mix(words) & mask
-            spread = before.copy()
-            split = np.isin(before, frequent) | (before == START)
-            spread[split] = mix(before[split] ^ follower[split])
-            shard = ((mix(spread) >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
-            places = follower.view(np.int64) << 8 | codes[own.places(words)]
-            yield from sender.add(before, (ids << 1 | learned)[text], places, shard)
+            before, owners, words = pairs(part)
+            at = own.places(words)
+            known = at >= 0
+            places = weighed(words[known], own.codes[at[known]].astype(np.int64))
+            yield from sender.add(before[known], owners[known], places, part_of(before[known], places))
         yield from sender.flush()
 
+    def send_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, sender = shared.value, Sender(max(1, shards // 4))  # fewer ranges, as each sends rows to every part of the model
+        for part in slices(batches):
+            before, owners, words = pairs(part)
+            rare = own.places(words) < 0
+            yield from sender.add(words[rare], owners[rare], before[rare].view(np.int64))
+        yield from sender.flush()
+
+    def weigh(table: pa.Table) -> pa.Table:
+        words, owners, before = received(table)
+        first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+        n = np.add.reduceat(owners & 1, first)
+        codes = np.where(n > 0, to_code((n - BACKOFF) / max(all_tokens, 1)), other).astype(np.int64)
+        places = weighed(words, np.repeat(codes, np.diff(np.append(first, len(words)))))
+        before, sender = before.view(np.uint64), Sender(shards)
+        return pa.Table.from_batches([*sender.add(before, owners, places, part_of(before, places)), *sender.flush()])
+
     def score(table: pa.Table) -> pa.Table:
         contexts, owners, places = received(table)
         words, codes = (places >> 8).view(np.uint64), places & 255
@@ -282,7 +312,10 @@ def pair_scores(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
 
     held = np.flatnonzero(vocabulary.words == END)
     starts = int(vocabulary.counts[held[0]]) if len(held) else 0  # every text has one start and one end
-    sent = docs.select("doc_id", "text", "held_out").mapInArrow(send, SCHEMA)
+    all_tokens, other = vocabulary.tokens, vocabulary.other
+    texts = docs.select("doc_id", "text", "held_out")
+    rare = texts.mapInArrow(send_rare, SCHEMA).groupBy("shard").applyInArrow(weigh, SCHEMA)
+    sent = texts.mapInArrow(send, SCHEMA).union(rare)
     parts = sent.groupBy("shard").applyInArrow(score, "bucket int, documents array<long>, scores array<double>")
     return parts.groupBy("bucket").applyInArrow(add, "doc_id long, score double")
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank.llm import decontaminate, fingerprints, language_id, language_model, near_duplicates, pieces, private_data, quality, repeats, token_counts
@@ -91,6 +92,21 @@ def test_language_model(spark):
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)  # one of three followers, not one of sixty words
 
 
+def test_rare_words_have_their_own_probability(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{int(400 * rng.random() ** 3)}" for _ in range(40)) for _ in range(200)]
+    docs = documents(spark, list(enumerate(texts))).withColumn("held_out", F.col("doc_id") % 10 == 1)
+    counts = language_model.count_words(docs.where("not held_out"), 8).checkpoint()
+    scores = []
+    for size in (1000, 20, 0):
+        vocabulary = language_model.choose_vocabulary(counts, size)
+        assert len(vocabulary.words) <= size + 1
+        scores.append({r.doc_id: r.score for r in language_model.pair_scores(docs, vocabulary, 8).collect()})
+    assert len(scores[0]) == 200
+    for other in scores[1:]:
+        assert other == pytest.approx(scores[0], rel=1e-9)
+
+
 def test_pieces_round_trip(spark):
     texts = ["Plain words, and more.", " two  spaces ", "tabs\tand\nlines", "ÉÑ ß 你好 \U0001f600", "", None, "x" * 50_000]
     encoded = pieces.encode(documents(spark, list(enumerate(texts)))).cache()
