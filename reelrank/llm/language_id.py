@@ -18,14 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.words import fold, read_documents, slices
+from reelrank.llm.words import fold, letters, read_documents, slices
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -42,16 +41,6 @@ class LanguageModel:
     temperature: float
 
 
-@lru_cache(maxsize=1)
-def _letters() -> np.ndarray:
-    """Code point to its lower-case letter's code point, 0 where it is no letter."""
-    table = np.zeros(0x110000, np.uint32)
-    for c in range(0x110000):
-        if (s := chr(c)).isalpha():
-            table[c] = ord(s.lower()[0])
-    return table
-
-
 def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Buckets of all bigrams and trigrams (two rows), where texts start, and whether each has a letter.
 
@@ -61,7 +50,7 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     joined = "".join(f"\n\n{t or ''}" for t in texts) + "\n\n"
     sizes = np.fromiter((len(t or "") + 2 for t in texts), np.int64, len(texts))
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
-    s = _letters()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
+    s = letters()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
     pair = s[:-2] * np.uint32(0x9E3779B1) + s[1:-1]
     three = (pair ^ np.uint32(0x5BD1E995)) * np.uint32(0x85EBCA6B) + s[2:]
     letter = s > 0

@@ -51,6 +51,16 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(max(SLICE_BYTES + 1, 1 << (size - 1).bit_length() if size > SLICE_BYTES else 0))
 
 
+@lru_cache(maxsize=1)
+def letters() -> np.ndarray:
+    """Code point to its lower-case letter's code point, 0 where it is no letter."""
+    table = np.zeros(0x110000, np.uint32)
+    for c in range(0x110000):
+        if (s := chr(c)).isalpha():
+            table[c] = ord(s.lower()[0])
+    return table
+
+
 @dataclass
 class Words:
     """The words of a text column: byte spans, hashes and each text's first word."""
