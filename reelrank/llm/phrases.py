@@ -6,8 +6,8 @@ the first scan on.  A longer phrase is counted from the scan after both of its s
 cycle, so its count covers every text.  Phrases of all lengths are thus counted in the same
 scans, and phrases with a rare part never are.
 
-What reached the threshold, and in which scan, is broadcast as a table of ``SLOTS`` bytes,
-whatever the size of the corpus.  Phrases that share a slot start early at worst: that costs
+What reached the threshold, and in which scan, is broadcast as a table of ``SLOTS`` bytes
+at most, whatever the size of the corpus.  Phrases that share a slot start early at worst: that costs
 counters, and every count stays whole.  Between scans phrases are known by 64-bit keys of
 language and words; a last scan names the frequent ones.
 
@@ -18,10 +18,12 @@ Columns beside doc_id, text and lang play no part.  An empty table has no phrase
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,15 +109,24 @@ def _slots_of(keyed: DataFrame) -> np.ndarray:
     return out
 
 
-def _scan(texts: DataFrame, step: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
+def _share(spark: SparkSession, table: np.ndarray) -> Broadcast:
+    """Broadcast a table of bytes, compressed: every worker keeps a copy on disk."""
+    return spark.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
+
+def _shared(table: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table.value), np.uint8)
+
+
+def _scan(texts: DataFrame, step: int, shards: int, longest: int, table: Broadcast) -> DataFrame:
     """Counts, from one shard, of all phrases that are being counted in this step.
 
     ``began`` is the step from which a phrase is counted: the one after its later
-    subphrase reached the threshold, as ``since`` says by slot.
+    subphrase reached the threshold, as the shared ``table`` says by slot.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(since)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = _shared(table)
         held: list[tuple[np.ndarray, ...]] = []
 
         def combined() -> pa.RecordBatch:
@@ -140,7 +151,7 @@ def _scan(texts: DataFrame, step: int, shards: int, longest: int, since: np.ndar
                 at = own.places[size - 1]
                 began = np.zeros(len(at), np.int64)
                 if size > 1:
-                    reached = shared.value[_slot(own.keys[size - 2])]
+                    reached = since[_slot(own.keys[size - 2])]
                     began = np.maximum(reached[at], reached[at + 1]).astype(np.int64)
                 now = (began <= step) & (step < began + shards)
                 keys, first, counts = np.unique(own.keys[size - 1][at[now]], return_index=True, return_counts=True)
@@ -154,12 +165,11 @@ def _scan(texts: DataFrame, step: int, shards: int, longest: int, since: np.ndar
     return texts.select("text", "lang").mapInArrow(count, "key long, began int, size int, n long")
 
 
-def _named(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+def _named(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
     """Language and words of every phrase whose slot is a frequent one, once for each task."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent, bitorder="little"))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(shared.value, bitorder="little").view(bool)
+        wanted = _shared(frequent).view(bool)
         told = np.zeros(0, np.uint64)
         for part in slices(batches):
             own = Phrases(part.column("text"), part.column("lang"), longest)
@@ -207,9 +217,11 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, sha
     counters = "key long, began int, size int, n long"
     open_counts, done, step, last = spark.createDataFrame([], counters), [], 0, 0
     while step < shards or step <= last + shards:
-        scanned = _scan(texts.where(F.col("shard") == step % shards), step, shards, longest, since)
+        table = _share(spark, since)
+        scanned = _scan(texts.where(F.col("shard") == step % shards), step, shards, longest, table)
         counted = open_counts.union(scanned).groupBy("key", "began", "size").agg(F.sum("n").alias("n"))
         counted.where(f"n >= {threshold} or began + {shards} > {step} + 1").write.parquet(f"{root}/step-{step}")
+        table.destroy()
         counted = spark.read.schema(counters).parquet(f"{root}/step-{step}")
         ended = F.col("began") + shards == step + 1
         counted.where(ended).write.parquet(f"{root}/done-{step}")
@@ -225,7 +237,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, sha
         step += 1
 
     found = spark.read.schema(counters).parquet(*done).select("key", "size", F.col("n").alias("f"))
-    names = _named(texts, longest, _slots_of(found)).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+    names = _named(texts, longest, _share(spark, _slots_of(found))).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
     return found.join(names, "key").select("name.lang", "name.phrase", "size", "f"), _word_totals(texts)
 
 
