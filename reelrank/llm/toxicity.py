@@ -103,7 +103,7 @@ def _encoded(labelled: DataFrame, buckets: np.ndarray) -> DataFrame:
     return labelled.select("text", "toxic").mapInArrow(encode, "label double, terms array<string>")
 
 
-def fit(labelled: DataFrame, features: int = 20_000, smoothing: float = 1.0, penalty: float = 1e-3) -> ToxicityModel:
+def fit(labelled: DataFrame, features: int = 5_000, smoothing: float = 1.0, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from all rows of (text, toxic)."""
     spark = labelled.sparkSession
     path = fresh_path(spark, "toxicity")
@@ -157,7 +157,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir, "doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
     held_out = fold("doc_id", 5) == 0
-    model = fit(docs.where(~held_out).join(labels, "doc_id"))
+    # merged whatever the number of labels, so that the labels are never broadcast
+    model = fit(docs.where(~held_out).join(labels.hint("merge"), "doc_id"))
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
