@@ -32,6 +32,7 @@ from reelrank.session import fresh_path
 from reelrank.sources.versioned import filesystem
 
 SLOTS = 1 << 24
+NEXT_SLOT = 24  # where the second slot's bits begin in a key
 NEVER = 255
 HELD = 1 << 21
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -94,13 +95,13 @@ class Phrases:
         return pa.StringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(out[keep].tobytes()))
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+def _slot(keys: np.ndarray, skip: int = 0) -> np.ndarray:
+    return ((keys >> np.uint64(skip)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
-def _slots_of(keyed: DataFrame) -> np.ndarray:
-    """Whether any row's key falls in each of the SLOTS slots; at most SLOTS bits reach the driver."""
-    place = F.col("key").bitwiseAND(F.lit(SLOTS - 1)) + 1
+def _slots_of(keyed: DataFrame, skip: int = 0) -> np.ndarray:
+    """Whether any row's key, without its lowest ``skip`` bits, falls in each of the SLOTS slots; at most SLOTS bits reach the driver."""
+    place = F.shiftrightunsigned("key", skip).bitwiseAND(F.lit(SLOTS - 1)) + 1
     parts = keyed.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     out = np.zeros(SLOTS, bool)
     for part, bits in parts.collect():
@@ -166,17 +167,26 @@ def _scan(texts: DataFrame, step: int, shards: int, longest: int, table: Broadca
 
 
 def _named(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
-    """Language and words of every phrase whose slot is a frequent one, once for each task."""
+    """Language and words of every frequent phrase, once for each task.
+
+    ``frequent`` says for two slots of a key whether a frequent phrase has them, so few
+    others are named along, none with a rare part.
+    """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = _shared(frequent).view(bool)
+        wanted = _shared(frequent)
         told = np.zeros(0, np.uint64)
         for part in slices(batches):
             own = Phrases(part.column("text"), part.column("lang"), longest)
             langs = pa.array(own.langs, pa.string())
+            often = None
             for size in range(1, longest + 1):
                 at, keys = own.places[size - 1], own.keys[size - 1]
-                at = at[wanted[_slot(keys[at])]]
+                if often is not None:
+                    at = at[often[at] & often[at + 1]]
+                at = at[(wanted[_slot(keys[at])] & 1 > 0) & (wanted[_slot(keys[at], NEXT_SLOT)] & 2 > 0)]
+                often = np.zeros(len(keys) + 1, bool)
+                often[at] = True
                 new, first = np.unique(keys[at], return_index=True)
                 fresh = ~np.isin(new, told, assume_unique=True)
                 new, at = new[fresh], at[first[fresh]]
@@ -237,7 +247,8 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, sha
         step += 1
 
     found = spark.read.schema(counters).parquet(*done).select("key", "size", F.col("n").alias("f"))
-    names = _named(texts, longest, _share(spark, _slots_of(found))).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+    frequent = _slots_of(found) + 2 * _slots_of(found, NEXT_SLOT).astype(np.uint8)
+    names = _named(texts, longest, _share(spark, frequent)).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
     return found.join(names, "key").select("name.lang", "name.phrase", "size", "f"), _word_totals(texts)
 
 
