@@ -9,7 +9,8 @@ Document frequencies come from every labelled training row.  The weights are
 fitted on at most ``rows_per_language`` training rows of each language, taken in
 hash order of their ids, so the driver holds a bounded sample only.
 
-Null or letterless texts are ``und`` with score 0.  Without any labelled row
+Null or letterless texts are ``und`` with score 0.  A text in a script never seen gets the
+most likely language for want of evidence, with a low score.  Without any labelled row
 every text is ``und``.  Repeated rows are each predicted; ties between languages
 go to the alphabetically first.  Columns beside doc_id, text and lang play no part.
 """
@@ -206,10 +207,11 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None
             for k in range(len(bias)):
                 own = np.ascontiguousarray(table[:, k])
                 logits[:, k] = sum(np.add.reduceat(own[g], starts, dtype=float) for g in grams)
-            known = lettered & (weight > 0) & (len(bias) > 0)
+            known = lettered & (len(bias) > 0)
             best, top = np.full(len(starts), len(bias)), np.zeros(len(starts))
             if known.any():
-                p = _softmax((logits[known] / weight[known, None] + bias) / temperature)
+                # without any n-gram seen in training the bias alone decides
+                p = _softmax((logits[known] / np.where(weight > 0, weight, 1)[known, None] + bias) / temperature)
                 best[known], top[known] = p.argmax(axis=1), p.max(axis=1)
             yield pa.RecordBatch.from_arrays(
                 [*part.columns[: len(keep)], pa.array(names[best], pa.string()), pa.array(top)], [*keep, language, confidence]
