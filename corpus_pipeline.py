@@ -18,11 +18,20 @@ from reelrank.llm import decontaminate, language_id, near_duplicates, pieces, pr
 from reelrank.session import fresh_path
 
 
+def _unused(name: str, docs: DataFrame) -> str:
+    """A column name that ``docs`` doesn't have, in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised, and write it into ``lang``."""
-    found = language_id.predict(docs, language_id.fit(docs), docs.columns, "_language", "_confidence")
-    kept = found.where(F.col("_language") != language_id.UNKNOWN)
-    return kept.withColumn("lang", F.col("_language")).select(*docs.columns)
+    language, confidence = _unused("_language", docs), _unused("_confidence", docs)
+    found = language_id.predict(docs, language_id.fit(docs), docs.columns, language, confidence)
+    kept = found.where(F.col(language) != language_id.UNKNOWN)
+    return kept.withColumn("lang", F.col(language)).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
