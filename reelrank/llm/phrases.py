@@ -166,8 +166,8 @@ def _scan(texts: DataFrame, step: int, shards: int, longest: int, table: Broadca
     return texts.select("text", "lang").mapInArrow(count, "key long, began int, size int, n long")
 
 
-def _named(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
-    """Language and words of every frequent phrase, once for each task.
+def _named(texts: DataFrame, longest: int, frequent: Broadcast, every: int) -> DataFrame:
+    """Language and words of frequent phrases, from one in ``every`` of their occurrences, once for each task.
 
     ``frequent`` says for two slots of a key whether a frequent phrase has them, so few
     others are named along, none with a rare part.
@@ -182,11 +182,12 @@ def _named(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
             often = None
             for size in range(1, longest + 1):
                 at, keys = own.places[size - 1], own.keys[size - 1]
-                if often is not None:
+                if often is not None and every > 1:  # else the parts have been named and aren't looked for
                     at = at[often[at] & often[at + 1]]
                 at = at[(wanted[_slot(keys[at])] & 1 > 0) & (wanted[_slot(keys[at], NEXT_SLOT)] & 2 > 0)]
                 often = np.zeros(len(keys) + 1, bool)
                 often[at] = True
+                at = at[(keys[at] + at.astype(np.uint64)) % np.uint64(every) == 0]
                 new, first = np.unique(keys[at], return_index=True)
                 fresh = ~np.isin(new, told, assume_unique=True)
                 new, at = new[fresh], at[first[fresh]]
@@ -199,6 +200,23 @@ def _named(texts: DataFrame, longest: int, frequent: Broadcast) -> DataFrame:
     return texts.select("text", "lang").mapInArrow(name, "key long, lang string, phrase string")
 
 
+def _names(texts: DataFrame, found: DataFrame, longest: int, path: str) -> DataFrame:
+    """Key and ``name`` (lang, phrase) of all found phrases.
+
+    An eighth of the occurrences names nearly all phrases, so few tasks name the same
+    one; a second scan looks at all occurrences of those that are left.
+    """
+    spark, schema = texts.sparkSession, "key long, name struct<lang string, phrase string>"
+    left, paths = found, []
+    for every in (8, 1):
+        frequent = _slots_of(left) + 2 * _slots_of(left, NEXT_SLOT).astype(np.uint8)
+        named = _named(texts, longest, _share(spark, frequent), every).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+        paths.append(f"{path}-{len(paths)}")
+        named.join(left.select("key"), "key", "left_semi").write.parquet(paths[-1])
+        left = left.join(spark.read.schema(schema).parquet(paths[-1]), "key", "left_anti")
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def _word_totals(texts: DataFrame) -> DataFrame:
     """Occurrences of all words of each language."""
 
@@ -247,8 +265,7 @@ def frequent_phrases(docs: DataFrame, threshold: int = 30, longest: int = 4, sha
         step += 1
 
     found = spark.read.schema(counters).parquet(*done).select("key", "size", F.col("n").alias("f"))
-    frequent = _slots_of(found) + 2 * _slots_of(found, NEXT_SLOT).astype(np.uint8)
-    names = _named(texts, longest, _share(spark, frequent)).groupBy("key").agg(F.min(F.struct("lang", "phrase")).alias("name"))
+    names = _names(texts, found, longest, f"{root}/names")
     return found.join(names, "key").select("name.lang", "name.phrase", "size", "f"), _word_totals(texts)
 
 
