@@ -64,13 +64,12 @@ def one_hot(examples: DataFrame, dictionary: DataFrame, column: str = "category"
     """Add ``one_hot``: K doubles, 1.0 at the value's index (all zero when unseen).
 
     ``dictionary`` has columns value, idx; K is its size.  The size travels as
-    a one-row broadcast table, so no count reaches the driver.
+    a one-row broadcast table, so no count reaches the driver; the dictionary itself
+    is broadcast only where Spark finds it small enough.
     """
     size = dictionary.agg(F.count(F.lit(1)).cast("int").alias("_k"))
     indexed = examples.join(
-        F.broadcast(dictionary.select(F.col("value").alias(column), F.col("idx").alias("_idx"))),
-        column,
-        "left",
+        dictionary.select(F.col("value").alias(column), F.col("idx").alias("_idx")), column, "left"
     ).crossJoin(F.broadcast(size))
     encoded = F.when(
         F.col("_k") > 0,

@@ -49,12 +49,14 @@ def column_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column.
 
     Values are counted by their digests in one pass over each table, so long texts aren't shuffled.
+    Timestamps are told apart by their microseconds, since two can read alike when clocks go back.
     """
     spark = next(iter(tables.values())).sparkSession
     names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
     found = []
     for name, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.md5(F.col(c).cast("string")).alias("value")) for c in df.columns])
+        texts = {c: (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string") for c, kind in df.dtypes}
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.md5(text).alias("value")) for c, text in texts.items()])
         values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
         found.append(
             values.groupBy("column_name").agg(
