@@ -9,7 +9,9 @@ corpus's set sizes.
 
 Equal sets count as one.  A list's sets are compared with a few of them at a time, and
 only across groups not yet connected, until the list is one group or all its links are
-known; so a large group of copies costs a few comparisons for each member.
+known; so a large group of copies costs a few comparisons for each member.  A list knows
+how many shingles each set has before the list's own.  In the list of two sets' first
+common shingle none of these are common, so sets with too many of them are not compared.
 
 Words are compared with A-Z folded.  A text of fewer than five words is one shingle.
 Null texts and texts without words have no shingles and link with nothing.  Repeated
@@ -37,6 +39,7 @@ FREQUENT = 200_000  # shingles whose order of frequency is known to all tasks
 SCAN = 3.0  # cost of scanning one posting, in sent subsets
 SPARE = 5  # a large set sends a fifth of its shingles more than needed, and must then meet as many
 BITS = 26
+ROOM = 500_000  # shingles of either side that one call compares
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -96,34 +99,36 @@ def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, rank: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
-    """What a set sends, and which of it lies in the set's front.
+    """What a set sends, and the number of other shingles before each; -1 for what lies behind the set's front.
 
     Two linked sets of different content have one of their fronts' signatures in common.
     """
     n = len(shingles)
     if n < 4:  # links with equal sets only
-        return np.zeros(0, np.uint64), np.zeros(0, bool)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if len(frequent):
         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
         shingles = shingles[np.argsort(np.where(frequent[at] == shingles, rank[at], -1), kind="stable")]
-    front, out, leads = n - int(_least_common(n)), [], []
+    front, out, before = n - int(_least_common(n)), [], []
     if n <= boundary:
         i, j = _pairs(front + 2)
         low, high = np.minimum(shingles[i], shingles[j]), np.maximum(shingles[i], shingles[j])
         out.append(mix(low * np.uint64(0x9E3779B97F4A7C15) + high))
-        leads.append(np.ones(len(i), bool))
+        before.append(j - 1)
     if n * 100 > boundary * PERCENT:
         out.append(shingles[: front + max(1, n // SPARE)])
-        leads.append(np.arange(len(out[-1])) <= front)
-    return np.concatenate(out), np.concatenate(leads)
+        places = np.arange(len(out[-1]))
+        before.append(np.where(places <= front, places, -1))
+    return np.concatenate(out), np.concatenate(before)
 
 
 def inverted_lists(docs: DataFrame, common: DataFrame, boundary: int, shards: int) -> DataFrame:
-    """Sets that share signatures: rows (list_id, set_id, n, shared), equal lists once.
+    """Sets that share signatures: rows (list_id, set_id, n, before, shared), equal lists once.
 
     Linked sets share at least ``n // SPARE`` single shingles, ``n`` being the smaller
     set's size, so a large set with fewer shared ones has no link.  Only fronts make
     lists, which keeps out sets that have no more than frequent passages in common.
+    ``before`` is the fewest shingles that the set has before one of the list's signatures.
     ``shared`` grows with the part of a set that others have too.
     """
     top = common.orderBy(F.desc("n"), "id").limit(FREQUENT).toArrow()
@@ -139,10 +144,10 @@ def inverted_lists(docs: DataFrame, common: DataFrame, boundary: int, shards: in
             for s in _sets(part):
                 if len(s) >= 4 and (own := set_id(s)) not in seen:
                     seen.add(own)
-                    found, leads = signatures(s, *shared.value, boundary)
+                    found, before = signatures(s, *shared.value, boundary)
                     keys.append(found)
                     owners.append(np.full(len(found), own))
-                    sizes.append(len(s) << 1 | leads)
+                    sizes.append(len(s) << 32 | before + 1)
             if len(seen) > 1 << 20:
                 seen.clear()
             if keys:
@@ -165,27 +170,29 @@ def inverted_lists(docs: DataFrame, common: DataFrame, boundary: int, shards: in
         kept = several(keys)
         keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
         sets, first, met = np.unique(owners, return_index=True, return_counts=True)
-        counts = {"list_id": pa.nulls(len(sets), pa.int64()), "set_id": sets, "n": sizes[first] >> 1, "met": met}
-        leads = sizes & 1 == 1
-        keys, owners, sizes = keys[leads], owners[leads], sizes[leads] >> 1
+        counts = {"list_id": pa.nulls(len(sets), pa.int64()), "set_id": sets, "n": sizes[first] >> 32, "before": np.zeros(len(sets), np.int64), "met": met}
+        leads = sizes & 0xFFFFFFFF > 0
+        keys, owners, sizes = keys[leads], owners[leads], sizes[leads]
         kept = several(keys)
         keys, owners, sizes = keys[kept], owners[kept], sizes[kept]
         if not len(keys):
             return pa.table(counts)
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         names = mix(np.add.reduceat(mix(owners.view(np.uint64)), starts))
-        used = np.zeros(len(starts), bool)
-        used[np.unique(names, return_index=True)[1]] = True
-        lengths = np.diff(np.append(starts, len(keys)))
-        rows = np.repeat(used, lengths)
-        lists = {"list_id": np.repeat(names, lengths)[rows].view(np.int64), "set_id": owners[rows], "n": sizes[rows], "met": np.zeros(rows.sum(), np.int64)}
+        names = np.repeat(names, np.diff(np.append(starts, len(keys)))).view(np.int64)
+        order = np.lexsort((sizes, owners, names))
+        names, owners, sizes = names[order], owners[order], sizes[order]
+        new = np.ones(len(names), bool)
+        new[1:] = (names[1:] != names[:-1]) | (owners[1:] != owners[:-1])
+        names, owners, sizes = names[new], owners[new], sizes[new]
+        lists = {"list_id": names, "set_id": owners, "n": sizes >> 32, "before": (sizes & 0xFFFFFFFF) - 1, "met": np.zeros(len(names), np.int64)}
         return pa.concat_tables([pa.table(counts), pa.table(lists)])
 
     sent = docs.select("text").mapInArrow(send, SCHEMA)
-    rows = sent.groupBy("shard").applyInArrow(meet, "list_id long, set_id long, n long, met long").checkpoint()
+    rows = sent.groupBy("shard").applyInArrow(meet, "list_id long, set_id long, n long, before long, met long").checkpoint()
     least = F.expr(f"greatest(1, ceil(n * {PERCENT} / 100) div {SPARE})")
     met = rows.where("list_id is null").groupBy("set_id", "n").agg(F.sum("met").alias("met")).where((F.col("n") <= boundary) | (F.col("met") >= least))
-    lists = rows.where("list_id is not null").select("list_id", "set_id", "n").distinct()
+    lists = rows.where("list_id is not null").groupBy("list_id", "set_id", "n").agg(F.min("before").alias("before"))
     return lists.join(met.select("set_id", (F.col("met") / F.col("n")).alias("shared")), "set_id")
 
 
@@ -217,40 +224,53 @@ def stored_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pick, "set_id long, shingles binary").repartition(partitions, "set_id")
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) with their Jaccard distance and whether they are linked.  Each ``a`` is compared with some thousand ``b`` in one call."""
+def _parts(weight: str):
+    """How many parts keep the sum of ``weight`` near ROOM in each."""
+    return F.ceil(F.sum(weight) / ROOM)
+
+
+def verified(pairs: DataFrame, chosen: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their Jaccard distance and whether they are linked.
+
+    The sets ``a`` chosen from one list make up a block, and each ``b`` is sent once to a
+    block that it is compared with.  Blocks are cut where either side's shingles pass ROOM.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
-        own = table.column("b").to_pylist()
+        ids = table.column("set_id").to_numpy()
         shingles = [np.cumsum(from_planes(x), dtype=np.uint64) for x in table.column("shingles").to_pylist()]
-        base = shingles[own.index(None)]
-        others = [i for i, b in enumerate(own) if b is not None]
-        lengths = np.array([len(shingles[i]) for i in others])
-        every = np.concatenate([shingles[i] for i in others])
-        at = np.minimum(np.searchsorted(base, every), len(base) - 1)
-        common = np.add.reduceat((base[at] == every).astype(np.int64), np.cumsum(lengths) - lengths)
-        union = len(base) + lengths - common
-        return pa.table(
-            {
-                "a": table.column("a").combine_chunks().take(pa.array(others)),
-                "b": pa.array([own[i] for i in others], pa.int64()),
-                "distance": 1 - common / union,
-                "linked": 100 * common >= PERCENT * union,
-            }
-        )
-
-    sizes = pairs.groupBy("a").agg(F.ceil(F.count("*") / 2000).alias("chunks"))
-    dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("chunks")).alias("chunk"))
-    left = dealt.select("a", "chunk").distinct().join(sets.withColumnRenamed("set_id", "a"), "a").select("a", "chunk", F.lit(None).cast("long").alias("b"), "shingles")
-    right = dealt.join(sets.withColumnRenamed("set_id", "b"), "b").select("a", "chunk", "b", "shingles")
-    return left.union(right).groupBy("a", "chunk").applyInArrow(compare, "a long, b long, distance double, linked boolean")
+        partners = [np.array(x or [], np.int64) for x in table.column("partners").to_pylist()]
+        base = {i: s for i, s, p in zip(ids.tolist(), shingles, partners) if not len(p)}
+        row, a = np.repeat(np.arange(len(ids)), [len(p) for p in partners]), np.concatenate(partners)
+        order = np.argsort(a, kind="stable")
+        row, a = row[order], a[order]
+        distance, linked = np.zeros(len(a)), np.zeros(len(a), bool)
+        starts = np.flatnonzero(np.concatenate(([True], a[1:] != a[:-1]))) if len(a) else []
+        for i, j in zip(starts, [*starts[1:], len(a)]):
+            own, others = base[int(a[i])], [shingles[k] for k in row[i:j]]
+            lengths, every = np.array([len(s) for s in others]), np.concatenate(others)
+            at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+            common = np.add.reduceat((own[at] == every).astype(np.int64), np.cumsum(lengths) - lengths)
+            union = len(own) + lengths - common
+            distance[i:j], linked[i:j] = 1 - common / union, 100 * common >= PERCENT * union
+        return pa.table({"a": a, "b": ids[row], "distance": distance, "linked": linked})
+
+    homes = chosen.join(pairs, "a", "left_semi").groupBy("a", "a_n").agg(F.min("list_id").alias("home"))
+    cuts = homes.groupBy("home").agg(_parts("a_n").alias("cuts"))
+    blocks = homes.join(cuts, "home").select("a", "home", F.pmod(F.xxhash64("a"), F.col("cuts")).alias("cut"))
+    met = pairs.join(blocks, "a").groupBy("home", "cut", "b", "n").agg(F.collect_list("a").alias("partners")).checkpoint()
+    chunks = met.groupBy("home", "cut").agg(_parts("n").alias("chunks"))
+    left = blocks.join(chunks, ["home", "cut"]).select("home", "cut", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), F.col("a").alias("set_id"), F.lit(None).cast("array<long>").alias("partners"))
+    right = met.join(chunks, ["home", "cut"]).select("home", "cut", F.pmod(F.xxhash64("b"), F.col("chunks")).alias("chunk"), F.col("b").alias("set_id"), "partners")
+    sent = left.union(right).join(sets, "set_id").select("home", "cut", "chunk", "set_id", "partners", "shingles")
+    return sent.groupBy("home", "cut", "chunk").applyInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
 def _ranked(rows: DataFrame, most: int, *order) -> DataFrame:
     """Up to ``most`` rows of each list, as the sets (a) to compare its others with."""
     place = F.row_number().over(Window.partitionBy("list_id").orderBy(*order, "set_id"))
     chosen = rows.withColumn("place", place).where(F.col("place") <= most)
-    return chosen.select("list_id", F.col("set_id").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"), F.col("distance").alias("a_distance"))
+    return chosen.select("list_id", F.col("set_id").alias("a"), *(F.col(c).alias(f"a_{c}") for c in ("n", "before", "component", "distance")))
 
 
 def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFrame:
@@ -267,6 +287,7 @@ def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFram
     edges = docs.sparkSession.createDataFrame([], "a long, b long")
     labels = docs.sparkSession.createDataFrame([], "node long, component long")
     columns, turn = lists.columns, 0
+    different = F.expr("before + a_before + abs((n - before) - (a_n - a_before))")
     while True:
         placed = lists.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         groups = placed.groupBy("list_id", "component").count().groupBy("list_id").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
@@ -286,11 +307,12 @@ def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFram
             .join(chosen, "list_id")
             .where("component <> a_component")
             .where(F.least("n", "a_n") * 100 >= F.greatest("n", "a_n") * PERCENT)
+            .where(different * (100 + PERCENT) <= (F.col("n") + F.col("a_n")) * (100 - PERCENT))
             .where(F.coalesce(F.abs(F.col("distance") - F.col("a_distance")) <= 1 - PERCENT / 100 + 1e-9, F.lit(True)))
-            .select("a", F.col("set_id").alias("b"))
+            .select("a", F.col("set_id").alias("b"), "n")
             .distinct()
         )
-        compared = verified(pairs, sets).checkpoint()
+        compared = verified(pairs.checkpoint(), chosen, sets).checkpoint()
         edges = edges.union(compared.where("linked").select("a", "b"))
         labels = connected_components(edges)
         if turn == 0:

@@ -29,6 +29,17 @@ def changed(rng, text, n):
     return " ".join(own)
 
 
+def linked_groups(sets):
+    """Smallest index reachable from each set over pairs that are similar enough."""
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
 def test_near_duplicate_groups(spark):
     rng = random.Random(3)
     common = words(rng, 30)
@@ -37,17 +48,33 @@ def test_near_duplicate_groups(spark):
     texts += [changed(rng, t, min(len(t.split()), rng.randint(0, 4))) for t in rng.choices(texts, k=120)]
     texts += [texts[0].upper()] * 5 + [None, "", " "]
     rng.shuffle(texts)
-    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    sets = [shingles(t) for t in texts]
+    group = linked_groups(sets)
     found = near_duplicates.near_duplicate_groups(documents(spark, list(enumerate(texts)))).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
     assert 20 < len(set(group)) < len(texts) - 40
 
 
+def test_many_edited_copies_of_one_text(spark, monkeypatch):
+    """Copies whose edits recur in other copies, some linked and most just too different, in blocks of few sets."""
+    monkeypatch.setattr(near_duplicates, "ROOM", 3000)
+    rng = random.Random(11)
+    texts = []
+    for size in (22, 28, 150):  # both sides of the boundary between small and large sets
+        base = words(rng, size).split()
+        edits = [(rng.randrange(size), f"edit{i}") for i in range(60)]
+        for _ in range(90):
+            own = list(base)
+            for at, word in rng.sample(edits, rng.randint(1, 6) if size > 100 else rng.randint(0, 2)):
+                own[at] = word
+            texts.append(" ".join(own[: size - rng.choice([0, 0, 0, 3])]))
+    sets = [shingles(t) for t in texts]
+    group = linked_groups(sets)
+    found = near_duplicates.near_duplicate_groups(documents(spark, list(enumerate(texts)))).collect()
+    assert [r.component_id for r in sorted(found, key=lambda r: r.doc_id)] == group
+    assert 20 < len(set(group)) < len(texts) - 20
+
+
 def test_removal_of_repeats(spark):
     rng = random.Random(4)
     passages = [words(rng, n) for n in (12, 13, 14, 60)]
