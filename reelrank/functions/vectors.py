@@ -8,6 +8,10 @@ scores bit-identical however they are computed and so keeps tie order stable.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,7 +44,17 @@ def to_doubles(a: str | Column) -> Column:
 
 
 def literal_vector(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
+    """One constant of the plan, however many values it has."""
+    return F.from_json(F.lit(json.dumps([float(v) for v in values])), "array<double>")
+
+
+def mean_vector(a: str | Column) -> Column:
+    """Aggregate: the mean of vectors of one length, position by position.
+
+    Each task keeps one running vector, so neither the plan nor the rows shuffled grow with
+    the number of positions.
+    """
+    return vector_to_array(Summarizer.mean(array_to_vector(_col(a))))
 
 
 def stable_sigmoid(margin: Column) -> Column:

@@ -8,11 +8,10 @@ and at step t (1-based, step size 1)
 
 where g is the mean per-example gradient.  Each step is one distributed
 aggregate over the cached examples: the margin is computed in the JVM from the
-current weights (passed as a literal, so the plan never grows), one global
-aggregate averages the per-row gradient position by position with map-side
-partial aggregation, and only the weight vector (dimension-sized) reaches the
-driver.  Training
-stops early when the change in w has norm below ``tol * max(norm(w), 1)``.
+current weights (one constant), one vector-valued aggregate averages the
+per-row gradients with map-side partial aggregation, and only the weight vector
+(dimension-sized) reaches the driver.  The plan is as small for thousands of
+features as for two.  Training stops early when the change in w has norm below ``tol * max(norm(w), 1)``.
 
 Naive Bayes is a closed-form aggregate; the decision tree is Spark ML's.
 """
@@ -26,7 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import dot, literal_vector, stable_sigmoid
+from reelrank.functions.vectors import dot, literal_vector, mean_vector, scale, stable_sigmoid
 
 STEPS = 10
 TOLERANCE = 0.001
@@ -68,9 +67,8 @@ def gradient_descent_many(
 ) -> list[list[float]]:
     """Fit several linear models on the same examples, one pass per step for all.
 
-    Each step is one global aggregate that averages every still-active model's
-    per-row gradient position by position (map-side partial sums, then one
-    row per task), so fitting k models costs the scans of one.  Models stop
+    Each step is one global aggregate with a mean gradient for every still-active
+    model (one row per task is shuffled), so fitting k models costs the scans of one.  Models stop
     independently when their update becomes small.
     """
     if regs is None:
@@ -79,25 +77,18 @@ def gradient_descent_many(
     try:
         dim = feature_dimension(data)
         ws = [[0.0] * dim for _ in losses]
-        active = [True] * len(losses)
+        active = [dim > 0] * len(losses)
         for t in range(1, steps + 1):
             live = [m for m in range(len(losses)) if active[m]]
             if not live:
                 break
-            # Each model's multiplier is computed once per row, then scaled by
-            # every feature position inside the aggregate.
+            # Each model's multiplier is computed once per row, then scales the row's vector.
             scaled = data.select("features", *[_multiplier(losses[m], ws[m]).alias(f"_c{m}") for m in live])
-            cols = [
-                F.avg(F.col(f"_c{m}") * F.element_at("features", j + 1)).alias(f"g{m}_{j}")
-                for m in live
-                for j in range(dim)
-            ]
-            row = scaled.agg(*cols).collect()[0]
+            row = scaled.agg(*[mean_vector(scale("features", F.col(f"_c{m}"))).alias(f"g{m}") for m in live]).collect()[0]
             step = 1.0 / math.sqrt(t)
             for m in live:
-                g = [float(row[f"g{m}_{j}"]) if row[f"g{m}_{j}"] is not None else 0.0 for j in range(dim)]
                 shrink = 1.0 - regs[m] * step
-                new = [wi * shrink - step * gi for wi, gi in zip(ws[m], g)]
+                new = [wi * shrink - step * gi for wi, gi in zip(ws[m], row[f"g{m}"])]
                 diff = _norm([a - b for a, b in zip(new, ws[m])])
                 ws[m] = new
                 if diff < tol * max(_norm(new), 1.0):

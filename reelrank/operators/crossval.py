@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import dot, stable_sigmoid
+from reelrank.functions.vectors import dot, literal_vector, mean_vector, scale, stable_sigmoid
 from reelrank.operators.classify import STEPS, TOLERANCE
 
 
@@ -33,7 +33,7 @@ def _fold_dictionaries(train: DataFrame) -> DataFrame:
 
 def _assemble(rows: DataFrame, dictionaries: DataFrame) -> DataFrame:
     sizes = dictionaries.select("train_fold", "_k").distinct()
-    keyed = rows.join(F.broadcast(dictionaries.select("train_fold", "category", "_idx")), ["train_fold", "category"], "left")
+    keyed = rows.join(dictionaries.select("train_fold", "category", "_idx"), ["train_fold", "category"], "left")
     keyed = keyed.join(F.broadcast(sizes), "train_fold", "left").withColumn("_k", F.coalesce("_k", F.lit(0)))
     block = F.transform(
         F.sequence(F.lit(0), F.col("_k") - 1),
@@ -72,7 +72,7 @@ def _scale(rows: DataFrame, scalers: DataFrame) -> DataFrame:
 def _weights_column(weights: dict[int, list[float]]) -> Column:
     pairs = []
     for fold, w in weights.items():
-        pairs += [F.lit(fold), F.array(*[F.lit(float(v)) for v in w]).cast("array<double>")]
+        pairs += [F.lit(fold), literal_vector(w)]
     return F.element_at(F.create_map(*pairs), F.col("train_fold"))
 
 
@@ -103,7 +103,6 @@ def fold_accuracy(examples: DataFrame, k: int, steps: int = STEPS, tol: float =
         dims = {r["train_fold"]: r["d"] for r in data.groupBy("train_fold").agg(F.max(F.size("features")).alias("d")).collect()}
         weights = {f: [0.0] * d for f, d in dims.items()}
         active = set(weights)
-        width = max(dims.values()) if dims else 0
         for t in range(1, steps + 1):
             if not active:
                 break
@@ -112,15 +111,14 @@ def fold_accuracy(examples: DataFrame, k: int, steps: int = STEPS, tol: float =
             grads = (
                 live.select("train_fold", "features", c.alias("_c"))
                 .groupBy("train_fold")
-                .agg(*[F.avg(F.col("_c") * F.try_element_at("features", F.lit(j + 1))).alias(f"g{j}") for j in range(width)])
+                .agg(mean_vector(scale("features", F.col("_c"))).alias("g"))
                 .collect()
             )
             step = 1.0 / math.sqrt(t)
             for r in grads:
                 f = r["train_fold"]
                 w = weights[f]
-                g = [float(r[f"g{j}"]) if r[f"g{j}"] is not None else 0.0 for j in range(len(w))]
-                new = [wi - step * gi for wi, gi in zip(w, g)]
+                new = [wi - step * gi for wi, gi in zip(w, r["g"])]
                 diff = _norm([a - b for a, b in zip(new, w)])
                 weights[f] = new
                 if diff < tol * max(_norm(new), 1.0):
