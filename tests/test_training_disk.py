@@ -1,7 +1,12 @@
-"""Training keeps the shuffle files of one iteration."""
+"""Training keeps the shuffle files of one iteration of one model."""
+
+import time
 
 import pytest
+from pyspark.sql import functions as F
+
 from reelrank.operators import recommend
+from reelrank.plans import recommender
 
 
 @pytest.fixture
@@ -22,3 +27,21 @@ def test_every_iteration_ends_with_a_checkpoint(ratings, monkeypatch):
     factors = recommend.als_factors(ratings, rank=2, max_iter=2)
     assert used == [1]
     assert factors.users.count() == 12 and factors.items.count() == 9
+
+
+@pytest.mark.parametrize("job", ["kfold_als_rmse"])
+def test_models_train_one_after_another(spark, ratings, monkeypatch, job):
+    training, most = [], []
+
+    def train(rows, **_):
+        training.append(1)
+        most.append(len(training))
+        time.sleep(0.3)
+        training.pop()
+        vector = F.array(F.lit(1.0)).alias("features")
+        return recommend.Factors(rows.select("user_id", vector).distinct(), rows.select("item_id", vector).distinct())
+
+    monkeypatch.setattr(recommend, "als_factors", train)
+    monkeypatch.setattr(recommender, "current_ratings_of", lambda *_: ratings)
+    assert getattr(recommender, job)(spark, "").count() >= 5
+    assert len(most) >= 5 and max(most) == 1
