@@ -29,7 +29,7 @@ def test_every_iteration_ends_with_a_checkpoint(ratings, monkeypatch):
     assert factors.users.count() == 12 and factors.items.count() == 9
 
 
-@pytest.mark.parametrize("job", ["kfold_als_rmse"])
+@pytest.mark.parametrize("job", ["kfold_als_rmse", "tune_recommender"])
 def test_models_train_one_after_another(spark, ratings, monkeypatch, job):
     training, most = [], []
 
