@@ -2,7 +2,7 @@
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
   per-task sketches merge before the shuffle, so a hot film costs one fixed
-  sketch, not a set of its raters.
+  sketch, not a set of its raters.  Films with fewer rows are counted exactly.
 * Medians use ``percentile_approx`` (a mergeable quantile summary) and return
   an actual rating value.
 * Heavy hitters are found with an exact grouped count: Spark combines counts
@@ -15,8 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import in_parts
+
 RELATIVE_SD = 0.01
 EXACT_UP_TO = 100
+SKETCH_FROM = 100_000
 MEDIAN_ACCURACY = 10_000
 
 
@@ -26,33 +29,27 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = RELATIVE_SD) -> Dat
 
 
 def approx_distinct_per_key(
-    df: DataFrame, key: str, column: str, rsd: float = RELATIVE_SD, exact_up_to: int = EXACT_UP_TO
+    df: DataFrame, key: str, column: str, rsd: float = RELATIVE_SD, exact_up_to: int = EXACT_UP_TO, sketch_from: int = SKETCH_FROM
 ) -> DataFrame:
-    """Per key, the distinct count of ``column``: a sketch estimate, exact for small keys.
+    """Per key, the distinct count of ``column``: a sketch estimate for large keys, exact for all others.
 
-    Keys whose estimate is within a safety margin of ``exact_up_to`` are
-    recounted exactly from their distinct (key, value) pairs; those keys hold
-    few rows by construction, so the exact pass is cheap.
+    A sketch takes several kilobytes in every task that meets its key, so only keys with at
+    least ``sketch_from`` rows get one; there are few of them, and they are broadcast.  The
+    others are counted from their distinct (key, value) pairs, and so are keys whose estimate is
+    within a safety margin of ``exact_up_to``.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(column, rsd).alias("_est"))
     margin = int(exact_up_to * (1 + 10 * rsd)) + 1
-    small = est.where(F.col("_est") <= margin).select(key)
-    exact = (
-        df.join(small, key, "left_semi")
-        .where(F.col(column).isNotNull())
-        .select(key, column)
-        .distinct()
+    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= sketch_from).select(key)
+    sketched = (
+        df.join(F.broadcast(large), key, "left_semi")
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, key, "left").select(
-        key,
-        F.when(F.col("_exact").isNotNull(), F.col("_exact"))
-        .when(F.col("_est") <= margin, F.lit(0))
-        .otherwise(F.col("_est"))
-        .cast("double")
-        .alias("estimate"),
+        .agg(F.approx_count_distinct(column, rsd).cast("double").alias("estimate"))
+        .where(F.col("estimate") > margin)
     )
+    rest = df.select(key, column).join(F.broadcast(sketched.select(key)), key, "left_anti")
+    pairs = in_parts(rest, df.count(), key, column).distinct()
+    exact = pairs.groupBy(key).agg(F.count(column).cast("double").alias("estimate"))
+    return sketched.unionByName(exact)
 
 
 def approx_medians(df: DataFrame, key: str, value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:

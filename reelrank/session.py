@@ -9,10 +9,13 @@ one machine's disk would not survive the loss of that machine.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+PART_ROWS = 500_000  # rows that one task sorts or groups
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -64,3 +67,13 @@ def default_parallelism(spark: SparkSession) -> int:
     except Exception:
         n = 200
     return max(1, n)
+
+
+def in_parts(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` into partitions of about ``PART_ROWS`` rows, at least one for each core.
+
+    ``rows`` is the number of rows or an upper bound.  Grouping or joining by ``keys`` needs no
+    further shuffle, and a task takes the same memory however large the table is.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / PART_ROWS))
+    return df.repartition(n, *keys)
