@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.operators.indexing import with_position
 from reelrank.operators.profile import attach_titles
 from reelrank.operators.ratings import valid_ratings
+from reelrank.session import in_parts
 
 DAY = 86_400
 
@@ -31,7 +32,8 @@ def weekly_chart(ratings: DataFrame, members: DataFrame, films: DataFrame, n: in
     Repeated deliveries count once; a re-rating counts again.  Weeks are ranked together by
     range partitioning, so a week's whole catalogue never has to fit in one task.
     """
-    events = valid_ratings(ratings, members, films).select("user_id", "item_id", "ts").distinct()
+    valid = valid_ratings(in_parts(ratings, ratings.count(), "user_id"), members, films)
+    events = in_parts(valid.select("user_id", "item_id", "ts"), ratings.count(), "user_id", "item_id").distinct()
     counts = events.groupBy(week_start("ts").alias("week_start"), "item_id").agg(F.count("*").alias("n_ratings"))
     placed = with_position(counts, ["week_start", F.desc("n_ratings"), "item_id"], "place")
     first = placed.groupBy("week_start").agg(F.min("place").alias("first"))
