@@ -7,8 +7,9 @@ greatest ``received_at``: a late delivery of an older rating never replaces a
 newer one, and repeated deliveries (identical rows) count once.
 
 The latest-per-pair step is an aggregate (``max`` of a struct ordered by
-``ts, received_at``), not a window, so Spark combines map-side before the
-shuffle and a hot film or member never needs one sorted partition.
+``ts, received_at``), not a window.  Few deliveries repeat a pair, so combining them
+before the shuffle would sort every task's input for nothing: rows are dealt by pair
+into parts of bounded size and grouped there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.session import in_parts
+
 MIN_RATING = 1.0
 MAX_RATING = 5.0
 
@@ -65,9 +68,13 @@ def valid_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) -> D
     return known_users.join(films.select("item_id"), "item_id", "left_semi")
 
 
-def latest_per_pair(valid: DataFrame) -> DataFrame:
-    """One row per (user_id, item_id): the greatest ts, then greatest received_at."""
-    latest = valid.groupBy("user_id", "item_id").agg(
+def latest_per_pair(valid: DataFrame, rows: int | None = None) -> DataFrame:
+    """One row per (user_id, item_id): the greatest ts, then greatest received_at.
+
+    ``rows``: an upper bound of the rows, where one is known without counting them.
+    """
+    dealt = in_parts(valid, valid.count() if rows is None else rows, "user_id", "item_id")
+    latest = dealt.groupBy("user_id", "item_id").agg(
         F.max(F.struct("ts", "received_at", "rating")).alias("_latest")
     )
     return latest.select(
@@ -82,7 +89,7 @@ def latest_per_pair(valid: DataFrame) -> DataFrame:
 def current_ratings(ratings: DataFrame, members: DataFrame, films: DataFrame) -> DataFrame:
     """The current-ratings view: user_id, item_id, rating, ts, received_at."""
     in_range = ratings.where(rating_in_range())
-    latest = latest_per_pair(in_range)
+    latest = latest_per_pair(in_range, ratings.count())
     # Membership depends only on the pair's ids, so the membership checks run on
     # the already de-duplicated pairs (fewer rows to join).
     latest = latest.join(members.select("user_id"), "user_id", "left_semi")
@@ -115,7 +122,7 @@ def delivery_reasons(ratings: DataFrame, members: DataFrame, films: DataFrame) -
     of repeats is ``copies - 1`` per distinct row and no ordering is needed.
     """
     cols = ["user_id", "item_id", "rating", "ts", "received_at"]
-    distinct_rows = ratings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = in_parts(ratings, ratings.count(), "user_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     flagged = with_membership_flags(distinct_rows, members, films).withColumn(
         "reason", rejection_reason()
     )

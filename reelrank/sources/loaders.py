@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.catalog import release_year
 from reelrank.operators.ratings import quarantine, valid_ratings
+from reelrank.session import in_parts
 from reelrank.sources import ratings_log
 
 MISSING_AGE = "missing age"
@@ -61,6 +62,8 @@ def merge_ratings(deliveries: DataFrame, members: DataFrame, films: DataFrame, t
     """
     spark = deliveries.sparkSession
     batch_id = ratings_log.next_batch_id(spark, table)
+    n = deliveries.count()
+    deliveries = in_parts(deliveries, n, "user_id")
     rejected = quarantine(deliveries, members, films)
     valid = valid_ratings(deliveries, members, films)
     if batch_id:
@@ -70,7 +73,7 @@ def merge_ratings(deliveries: DataFrame, members: DataFrame, films: DataFrame, t
         known = spark.read.parquet(*[f"{table}/_quarantine/batch={b}" for b in range(batch_id)]).select("user_id", "item_id", "ts").distinct()
         rejected = rejected.join(known, ["user_id", "item_id", "ts"], "left_anti")
     rejected.write.mode("overwrite").parquet(f"{table}/_quarantine/batch={batch_id}")
-    ratings_log.write_batch(valid, table, batch_id)
+    ratings_log.write_batch(valid, table, batch_id, n)
     return current_table(spark, table)
 
 

@@ -29,9 +29,12 @@ COLUMNS = ["user_id", "item_id", "rating", "ts", "received_at"]
 LOG_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint, received_at timestamp, batch long"
 
 
-def write_batch(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Write one batch's latest row per pair (replacing an earlier attempt of the batch)."""
-    latest_per_pair(rows.select(*COLUMNS)).write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
+def write_batch(rows: DataFrame, table: str, batch_id: int, most: int | None = None) -> None:
+    """Write one batch's latest row per pair (replacing an earlier attempt of the batch).
+
+    ``most``: an upper bound of the batch's rows, where one is known without counting them.
+    """
+    latest_per_pair(rows.select(*COLUMNS), most).write.mode("overwrite").parquet(f"{table}/log/batch={batch_id}")
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:

@@ -88,7 +88,7 @@ def start_upsert(
         flagged.where(F.col("reason").isNotNull()).select(*ratings_log.COLUMNS, "reason").write.mode(
             "overwrite"
         ).parquet(f"{table}/_quarantine/batch={batch_id}")
-        ratings_log.write_batch(flagged.where(F.col("reason").isNull()), table, batch_id)
+        ratings_log.write_batch(flagged.where(F.col("reason").isNull()), table, batch_id, batch.count())
         batch.unpersist()
 
     return (
