@@ -8,20 +8,29 @@ the number of keys over ``shards``; hashed keys spread evenly over the ranges.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLUSH = 1 << 20
+SHARD_BYTES = 4 << 20  # of text, for each range
 SCHEMA = "shard int, keys binary, owners binary, places binary"
 
 
-def shard_count(spark: SparkSession) -> int:
-    """Ranges for a session: several for each shuffle partition, so that a task holds a part of its rows at a time."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shard_count(docs: DataFrame) -> int:
+    """Ranges for the texts of ``docs``, each small enough for a task to hold.
+
+    A range may send a row to every group of documents, so their number follows the text
+    and not the session's partitions.  It stops at four for each shuffle partition.
+    """
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    needed = max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
+    return min(needed, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def bucket(doc_id: Column | np.ndarray, shards: int):

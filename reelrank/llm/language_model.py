@@ -327,7 +327,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark, docs = docs.sparkSession, docs.where("doc_id is not null")
     checkpoint_root(spark)
-    shards = shard_count(spark)
+    shards = shard_count(docs)
     counts = count_words(docs.where("not held_out"), shards).checkpoint()
     vocabulary = choose_vocabulary(counts)
     both = baseline(docs, counts, vocabulary).join(pair_scores(docs, vocabulary, shards), "doc_id")

@@ -329,7 +329,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id: the smallest doc_id reachable over links, the document's own included."""
     checkpoint_root(docs.sparkSession)
     docs = docs.where("doc_id is not null")
-    shards = shard_count(docs.sparkSession)
+    shards = shard_count(docs)
     members, common = measure(docs)
     boundary = choose_boundary(members)
     labels = link_sets(docs, members, inverted_lists(docs, common, boundary, shards))

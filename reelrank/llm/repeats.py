@@ -140,7 +140,8 @@ def find_repeats(docs: DataFrame, shards: int) -> DataFrame:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the kept words of every document, joined by single spaces."""
-    docs, shards = docs.where("doc_id is not null"), shard_count(docs.sparkSession)
+    docs = docs.where("doc_id is not null")
+    shards = shard_count(docs)
     found = find_repeats(docs, shards)
 
     def cut(texts: pa.Table, finds: pa.Table) -> pa.Table:
