@@ -77,10 +77,9 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "texts"])
 
-    rows = docs.select("text").mapInArrow(count, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts")).collect()
+    rows = docs.select("text").mapInArrow(count, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
     df = np.zeros(BUCKETS, np.int64)
-    for bucket, texts in rows:
-        df[bucket] = texts
+    df[rows["bucket"].to_numpy()] = rows["texts"].to_numpy()
     return df, int(df[0])
 
 
@@ -104,6 +103,24 @@ def _sparse(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(encode, "doc_id long, lang string, buckets array<int>, counts array<int>")
 
 
+def _examples(rows: pa.Table, languages: list[str], idf: np.ndarray, scale: float) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Language, buckets and weights of each row of ``_sparse`` with any weight, in hash order of the ids.
+
+    Buckets stay in the table's memory: as Python numbers they take many times as much.
+    """
+    ids, langs = rows["doc_id"].to_numpy(), rows["lang"].to_pylist()
+    lists = rows["buckets"].combine_chunks()
+    starts, buckets = lists.offsets.to_numpy(), lists.values.to_numpy()
+    counts = rows["counts"].combine_chunks().flatten().to_numpy()
+    examples = []
+    for i in np.lexsort((ids, ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))):
+        at = buckets[starts[i] : starts[i + 1]]
+        x = counts[starts[i] - starts[0] : starts[i + 1] - starts[0]] * idf[at]
+        if x.sum():
+            examples.append((languages.index(langs[i]), at, x * scale / x.sum()))
+    return examples
+
+
 def _softmax(z: np.ndarray) -> np.ndarray:
     e = np.exp(z - z.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -171,17 +188,11 @@ def fit(
     idf[0] = 0
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(first)).where(F.col("place") <= rows_per_language)
-    rows = _sparse(known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")).collect()
-    rows.sort(key=lambda r: (r.doc_id * 0x9E3779B97F4A7C15 % (1 << 64), r.doc_id))
-    languages = sorted({r.lang for r in rows})
+    rows = _sparse(known.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")).toArrow()
+    languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), idf, 1.0)
-    examples = []
-    for r in rows:
-        at, x = np.array(r.buckets), np.array(r.counts, float)
-        x *= idf[at]
-        if x.sum():
-            examples.append((languages.index(r.lang), at, x * scale / x.sum()))
+    examples = _examples(rows, languages, idf, scale)
     kept, trained = examples[::5], [e for i, e in enumerate(examples) if i % 5]
     weights, bias = _follow_leader(trained or kept, len(languages), epochs, alpha, beta, l1, l2)
     logits = np.array([x @ weights[at] + bias for _, at, x in kept]).reshape(len(kept), len(languages))

@@ -1,6 +1,7 @@
 """Languages of texts unlike those learned from.  All texts are made up."""
 
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -27,3 +28,15 @@ def test_stage_keeps_columns_that_look_like_its_own(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r["_language"], r["_Confidence"]) for r in kept.collect()} == {("mine", 2)} and kept.count() == 40
+
+
+def test_training_rows_stay_out_of_python_objects(spark):
+    rng = random.Random(7)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    docs = spark.createDataFrame([(i, "".join(rng.choices(letters, k=6000)), "en") for i in range(200)], "doc_id long, text string, lang string")
+    tracemalloc.start()
+    try:
+        assert language_id.fit(docs, epochs=1).languages == ["en"]
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
