@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.exchange import SCHEMA, Sender, bucket, received, shard_count
+from reelrank.llm.exchange import SCHEMA, Sender, bucket, from_planes, planes, received, shard_count
 from reelrank.llm.words import find_words, fold, mix, read_documents, slices
 from reelrank.session import checkpoint_root
 
@@ -42,6 +42,7 @@ VOCABULARY = 500_000
 ADDED = 0.1  # to each count of the unigram baseline
 BACKOFF, FALL = 0.75, 0.15
 LOWEST = -12.0  # log10 of the smallest probability that an 8-bit code stands for
+STEPS = 1 << 28  # in which a log10 is counted, so that sums don't depend on their order
 WORD_BITS = 40  # of a word's hash, enough to tell the followers of one context apart
 
 
@@ -294,21 +295,25 @@ def pair_scores(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
         pair = np.cumsum(new) - 1
         logs = np.log10(shares[pair] + backoff[pair] * CODES[codes])
         documents, place = np.unique(owners >> 1, return_inverse=True)
-        sums, to = np.bincount(place, logs, len(documents)), bucket(documents, shards)
+        sums, to = np.rint(np.bincount(place, logs, len(documents)) * STEPS).astype(np.int64), bucket(documents, shards)
         order = np.argsort(to, kind="stable")
+        documents, sums = documents[order], sums[order]
         to, first = np.unique(to[order], return_index=True)
-        cuts = pa.array(np.append(first, len(order)), pa.int32())
+        cuts = list(zip(first, [*first[1:], len(order)]))
         return pa.table(
             {
                 "bucket": pa.array(to, pa.int32()),
-                "documents": pa.ListArray.from_arrays(cuts, pa.array(documents[order])),
-                "scores": pa.ListArray.from_arrays(cuts, pa.array(sums[order])),
+                "documents": pa.array([planes(np.diff(documents[a:b], prepend=0)) for a, b in cuts], pa.binary()),
+                "scores": pa.array([planes(sums[a:b]) for a, b in cuts], pa.binary()),
             }
         )
 
     def add(table: pa.Table) -> pa.Table:
-        documents, place = np.unique(table.column("documents").combine_chunks().flatten().to_numpy(), return_inverse=True)
-        return pa.table({"doc_id": documents, "score": np.bincount(place, table.column("scores").combine_chunks().flatten().to_numpy())})
+        documents = np.concatenate([np.cumsum(from_planes(d).view(np.int64)) for d in table.column("documents").to_pylist()])
+        sums = np.concatenate([from_planes(s).view(np.int64) for s in table.column("scores").to_pylist()])
+        order = np.argsort(documents, kind="stable")
+        documents, first = np.unique(documents[order], return_index=True)
+        return pa.table({"doc_id": documents, "score": np.add.reduceat(sums[order], first) / STEPS})
 
     held = np.flatnonzero(vocabulary.words == END)
     starts = int(vocabulary.counts[held[0]]) if len(held) else 0  # every text has one start and one end
@@ -316,7 +321,7 @@ def pair_scores(docs: DataFrame, vocabulary: Vocabulary, shards: int) -> DataFra
     texts = docs.select("doc_id", "text", "held_out")
     rare = texts.mapInArrow(send_rare, SCHEMA).groupBy("shard").applyInArrow(weigh, SCHEMA)
     sent = texts.mapInArrow(send, SCHEMA).union(rare)
-    parts = sent.groupBy("shard").applyInArrow(score, "bucket int, documents array<long>, scores array<double>")
+    parts = sent.groupBy("shard").applyInArrow(score, "bucket int, documents binary, scores binary")
     return parts.groupBy("bucket").applyInArrow(add, "doc_id long, score double")
 
 
