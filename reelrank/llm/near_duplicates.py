@@ -257,7 +257,7 @@ def verified(pairs: DataFrame, chosen: DataFrame, sets: DataFrame) -> DataFrame:
 
     homes = chosen.join(pairs, "a", "left_semi").groupBy("a", "a_n").agg(F.min("list_id").alias("home"))
     cuts = homes.groupBy("home").agg(_parts("a_n").alias("cuts"))
-    blocks = homes.join(cuts, "home").select("a", "home", F.pmod(F.xxhash64("a"), F.col("cuts")).alias("cut"))
+    blocks = homes.join(cuts, "home").select("a", "home", F.pmod(F.xxhash64("a"), F.col("cuts")).alias("cut")).checkpoint()
     met = pairs.join(blocks, "a").groupBy("home", "cut", "b", "n").agg(F.collect_list("a").alias("partners")).checkpoint()
     chunks = met.groupBy("home", "cut").agg(_parts("n").alias("chunks"))
     left = blocks.join(chunks, ["home", "cut"]).select("home", "cut", F.explode(F.expr("sequence(0L, chunks - 1)")).alias("chunk"), F.col("a").alias("set_id"), F.lit(None).cast("array<long>").alias("partners"))
@@ -284,7 +284,6 @@ def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFram
     lists = lists.withColumn("distance", F.lit(None).cast("double")).checkpoint()
     one_document = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     sets = stored_sets(docs, one_document.join(lists, "set_id", "left_semi")).checkpoint()
-    edges = docs.sparkSession.createDataFrame([], "a long, b long")
     labels = docs.sparkSession.createDataFrame([], "node long, component long")
     columns, turn = lists.columns, 0
     different = F.expr("before + a_before + abs((n - before) - (a_n - a_before))")
@@ -313,8 +312,7 @@ def link_sets(docs: DataFrame, members: DataFrame, lists: DataFrame) -> DataFram
             .distinct()
         )
         compared = verified(pairs.checkpoint(), chosen, sets).checkpoint()
-        edges = edges.union(compared.where("linked").select("a", "b"))
-        labels = connected_components(edges)
+        labels = connected_components(labels.toDF("a", "b").union(compared.where("linked").select("a", "b")))
         if turn == 0:
             first = lists.drop("distance").join(chosen.select("list_id", "a"), "list_id")
             known = compared.select("a", F.col("b").alias("set_id"), "distance")

@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.words import mix, powers, raw_bytes, read_documents, slices
+from reelrank.llm.words import mix, raw_bytes, read_documents, slices, span_hashes
 from reelrank.session import fresh_path
 from reelrank.sources.versioned import filesystem
 
@@ -61,10 +61,7 @@ class Phrases:
         begins[cuts] |= inside[cuts]
         stops[cuts - 1] |= inside[cuts - 1]
         self.starts, self.ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        up, down = powers(len(data) + 1)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[self.data] * up[: len(data)], dtype=np.uint64, out=total[1:])
-        words = mix((total[self.ends] - total[self.starts]) * down[self.starts] + (self.ends - self.starts).astype(np.uint64))
+        words = span_hashes(self.data, _VALUES, self.starts, self.ends)
         self.text = np.searchsorted(at, self.starts, "right") - 1
         self.langs = ["und" if x is None else x for x in lang.to_pylist()]
         own = {x: np.uint64(int.from_bytes(hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=8).digest())) for x in set(self.langs)}

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+STEP = 1 << 12  # places whose powers of the hash base are held; others are products
 
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -36,19 +37,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    out = []
-    for base in (_BASE, _INVERSE):
-        p = np.full(size, base, np.uint64)
-        p[0] = 1
-        out.append(np.cumprod(p, dtype=np.uint64))
-    return out[0], out[1]
+@lru_cache(maxsize=4)
+def _powers(base: int, n: int) -> np.ndarray:
+    p = np.full(n, base, np.uint64)
+    p[0] = 1
+    return np.cumprod(p, dtype=np.uint64)
 
 
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, at least ``size`` of each."""
-    return _powers(max(SLICE_BYTES + 1, 1 << (size - 1).bit_length() if size > SLICE_BYTES else 0))
+def span_hashes(data: np.ndarray, table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``data``, whose bytes count as their values in ``table``.
+
+    The power of the base at a place is a product of two from short tables, since a table
+    with one for every place would take many times the memory of the text.
+    """
+    steps = 1 << (max(len(data), SLICE_BYTES) // STEP).bit_length()
+    low, high = _powers(_BASE, STEP), _powers(pow(_BASE, STEP, 1 << 64), steps)
+    total = np.zeros(len(data) + 1, np.uint64)
+    for i in range(0, len(data), STEP):
+        part = total[i + 1 : i + 1 + STEP]
+        np.multiply(table[data[i : i + STEP]], low[: len(part)], out=part)
+        part *= high[i // STEP]
+    np.cumsum(total, dtype=np.uint64, out=total)
+    low, high = _powers(_INVERSE, STEP), _powers(pow(_INVERSE, STEP, 1 << 64), steps)
+    return mix((total[ends] - total[starts]) * low[starts % STEP] * high[starts // STEP] + (ends - starts).astype(np.uint64))
 
 
 @lru_cache(maxsize=1)
@@ -104,10 +115,7 @@ def find_words(text: pa.Array, lower: bool = True) -> Words:
     begins[cuts] |= inside[cuts]
     stops[cuts - 1] |= inside[cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if lower else _BYTES)[data] * up[: len(data)], dtype=np.uint64, out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = span_hashes(data, _FOLDED if lower else _BYTES, starts, ends)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, at))
 
 
