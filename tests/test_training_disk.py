@@ -45,3 +45,18 @@ def test_models_train_one_after_another(spark, ratings, monkeypatch, job):
     monkeypatch.setattr(recommender, "current_ratings_of", lambda *_: ratings)
     assert getattr(recommender, job)(spark, "").count() >= 5
     assert len(most) >= 5 and max(most) == 1
+
+
+def test_members_vectors_go_to_few_blocks_of_films(ratings, monkeypatch):
+    cut = []
+
+    class Watched(recommend.ALS):
+        def fit(self, rows):
+            cut.append((self.getNumUserBlocks(), self.getNumItemBlocks()))
+            return super().fit(rows)
+
+    monkeypatch.setattr(recommend, "ALS", Watched)
+    assert recommend.als_factors(ratings, rank=2, max_iter=1).users.count() == 12
+    monkeypatch.setattr(recommend, "MEMBERS_PER_FILM_BLOCK", 2)
+    assert recommend.als_factors(ratings, rank=2, max_iter=1).items.count() == 9
+    assert cut == [(16, 4), (16, 6)]
