@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-PART_ROWS = 500_000  # rows that one task sorts or groups
+PART_ROWS = 200_000  # rows that one task sorts or groups
 
 
 def _configured_dir(spark: SparkSession) -> str | None:

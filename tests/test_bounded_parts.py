@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.operators.ratings import delivery_reasons, latest_per_pair
+from reelrank.operators.ratings import current_ratings, delivery_reasons, latest_per_pair
 
 
 def _deliveries(spark, n):
@@ -27,3 +27,11 @@ def test_every_delivery_has_one_reason(spark, monkeypatch):
     films, members = spark.range(6).withColumnRenamed("id", "item_id"), spark.range(500).withColumnRenamed("id", "user_id")
     found = {r.reason: r.n_rows for r in delivery_reasons(rows.union(rows.where("ts < 10")), members, films).collect()}
     assert found == {"repeat": 10, "unknown_film": 714, "current": 3000, "superseded": 1286}
+
+
+def test_members_are_looked_up_in_parts_and_not_broadcast(spark):
+    films, members = spark.range(6).withColumnRenamed("id", "item_id"), spark.range(400).withColumnRenamed("id", "user_id")
+    current = current_ratings(_deliveries(spark, 5000), members, films)
+    assert current.count() == 400 * 6
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
