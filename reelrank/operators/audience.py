@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.operators.indexing import with_position
 from reelrank.operators.profile import attach_titles
 from reelrank.operators.ratings import valid_ratings
@@ -43,6 +44,23 @@ def weekly_chart(ratings: DataFrame, members: DataFrame, films: DataFrame, n: in
     return attach_titles(chart, films).select("week_start", "rank", "item_id", "title", "n_ratings", "previous_rank")
 
 
+def join_films(ratings: DataFrame, films: DataFrame) -> DataFrame:
+    """Join by film, however many of the ratings one film holds.
+
+    Ratings are joined in parts of bounded size.  The rows of films with more ratings than a
+    part should have are broadcast; there are fewer such films than parts.
+    """
+    ratings = ratings.cache()
+    rows = ratings.count() + films.count()
+    busy = ratings.groupBy("item_id").count().where(F.col("count") > session.PART_ROWS).select("item_id").cache()
+    often = ratings.join(F.broadcast(busy), "item_id", "left_semi")
+    rest = ratings.join(F.broadcast(busy), "item_id", "left_anti")
+    told = films.join(F.broadcast(busy), "item_id", "left_semi")
+    return often.join(F.broadcast(told), "item_id").unionByName(
+        in_parts(rest, rows, "item_id").join(in_parts(films, rows, "item_id").hint("merge"), "item_id")
+    )
+
+
 def taste_by_occupation(current: DataFrame, members: DataFrame, films: DataFrame, genres: DataFrame, occupations: DataFrame) -> DataFrame:
     """Members, ratings and mean rating of each genre by occupation.
 
@@ -51,17 +69,20 @@ def taste_by_occupation(current: DataFrame, members: DataFrame, films: DataFrame
     leaves no distinct count to do.
     """
     known = occupations.select("occupation").distinct().withColumn("known", F.lit(True))
+    flags = films.select("item_id", F.posexplode("genre_flags").alias("genre_id", "flag")).where("flag = 1")
+    film_genres = flags.join(genres, "genre_id").select("item_id", "genre")
+    rated = join_films(current.select("user_id", "item_id", "rating"), film_genres)
+    rows = rated.count() + members.count()
     jobs = (
-        members.dropDuplicates(["user_id"])
+        in_parts(members.select("user_id", "occupation"), rows, "user_id")
+        .dropDuplicates(["user_id"])
         .select("user_id", F.lower(F.trim("occupation")).alias("occupation"))
         .join(known, "occupation", "left")
         .select("user_id", F.when(F.col("known"), F.col("occupation")).alias("occupation"))
     )
-    flags = films.select("item_id", F.posexplode("genre_flags").alias("genre_id", "flag")).where("flag = 1")
-    film_genres = flags.join(genres, "genre_id").select("item_id", "genre")
-    per_member = current.join(film_genres, "item_id").groupBy("user_id", "genre").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    per_member = in_parts(rated, rows, "user_id").groupBy("user_id", "genre").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     return (
-        per_member.join(jobs, "user_id")
+        per_member.join(jobs.hint("merge"), "user_id")
         .groupBy("occupation", "genre")
         .agg(F.count("*").alias("n_members"), F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
     )

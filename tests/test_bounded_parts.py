@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from reelrank import session
+from reelrank.operators.audience import join_films
 from reelrank.operators.ratings import current_ratings, delivery_reasons, latest_per_pair
 
 
@@ -35,3 +36,14 @@ def test_members_are_looked_up_in_parts_and_not_broadcast(spark):
     assert current.count() == 400 * 6
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [user_id" in plan and "BroadcastHashJoin [user_id" not in plan
+
+
+def test_a_film_with_most_ratings_is_joined_without_gathering_them(spark, monkeypatch):
+    monkeypatch.setattr(session, "PART_ROWS", 100)
+    rows = spark.range(1000).select(F.col("id").alias("user_id"), F.when(F.col("id") < 900, 7).otherwise(F.col("id") % 5).alias("item_id"))
+    films = spark.createDataFrame([(7, "a"), (7, "b"), (1, "a"), (2, "b")], "item_id long, genre string")
+    joined = join_films(rows, films)
+    assert {(r.item_id, r.genre): r["count"] for r in joined.groupBy("item_id", "genre").count().collect()} == {
+        (7, "a"): 900, (7, "b"): 900, (1, "a"): 20, (2, "b"): 20
+    }
+    assert joined._jdf.queryExecution().optimizedPlan().toString().count("Union") == 1
