@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,18 +45,25 @@ def _with_table_columns(parsed: DataFrame, name: str) -> DataFrame:
     return parsed.select(*SCHEMAS[name].names)
 
 
+def short_value(column: str, kind: str) -> Column:
+    """At most 16 bytes that tell a column's values apart."""
+    if kind in ("int", "bigint", "timestamp"):
+        return F.unhex(F.hex(F.unix_micros(column) if kind == "timestamp" else F.col(column).cast("long")))
+    return F.unhex(F.md5(F.col(column).cast("string")))
+
+
 def column_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls and distinct values of every column.
 
-    Values are counted by their digests in one pass over each table, so long texts aren't shuffled.
-    Timestamps are told apart by their microseconds, since two can read alike when clocks go back.
+    Values are counted in one pass over each table: whole numbers by up to 8 bytes, and all others by
+    the 16 bytes of their digests, so long texts aren't shuffled.  Timestamps are told apart by their
+    microseconds, since two can read alike when clocks go back.
     """
     spark = next(iter(tables.values())).sparkSession
     names = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns], "table_name string, column_name string")
     found = []
     for name, df in tables.items():
-        texts = {c: (F.unix_micros(c) if kind == "timestamp" else F.col(c)).cast("string") for c, kind in df.dtypes}
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.md5(text).alias("value")) for c, text in texts.items()])
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), short_value(c, kind).alias("value")) for c, kind in df.dtypes])
         values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
         found.append(
             values.groupBy("column_name").agg(

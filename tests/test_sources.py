@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.features import page_examples
 from reelrank.sources import delimited
+from reelrank.sources.exports import column_report, short_value
 from reelrank.sources.tables import read_film_ratings, read_films, read_members, read_page_lines
 from tests.compare import data_dir, rows_of_spark
 
@@ -58,3 +59,13 @@ def test_labeled_page_file_parses_like_the_table(spark):
     path = tempfile.mkdtemp(prefix="run-") + "/pages"
     delimited.write_page_file(lines, path)
     assert rows_of_spark(delimited.read_labeled_pages(spark, path)) == rows_of_spark(page_examples(lines))
+
+
+def test_columns_are_counted_by_short_values(spark):
+    rows = [(n, f"{n} " * 50, n / 7) for n in (0, 1, 16, 255, 256, -1, -(2**63), 2**63 - 1)] + [(None, None, None)]
+    table = spark.createDataFrame(rows, "n long, text string, x double").withColumn("at", F.timestamp_micros(F.col("n") % 4096))
+    short = table.select(*[short_value(c, kind).alias(c) for c, kind in table.dtypes])
+    longest = short.agg(*[F.max(F.octet_length(c)).alias(c) for c in short.columns]).first()
+    assert max(longest[c] for c in ("n", "at")) == 8 and longest["text"] == longest["x"] == 16
+    found = {r.column_name: (r.n_rows, r.n_nulls, r.n_distinct) for r in column_report({"t": table}).collect()}
+    assert found == {"n": (9, 1, 8), "text": (9, 1, 8), "x": (9, 1, 8), "at": (9, 1, 7)}
